@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup side is broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a lookup side, broadcasting it only when a count shows it small.
+
+    Beyond ``max_rows`` the join is left to the planner (a shuffled join, with
+    adaptive execution splitting skewed keys).
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
