@@ -50,3 +50,49 @@ def series_label(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The three dashboard panels as rows."""
     return health.dashboard_refresh(_samples(spark, folder))
+
+
+# Reference SQL (DuckDB) for the dashboard jobs, over the table metric_samples.
+# The latest sample at or before each step is found with an as-of join.
+
+_RANGE_CTE = """
+bounds AS (SELECT (epoch_us(max(ts)) // 15000000) * 15000000 AS now_us FROM metric_samples),
+steps AS (SELECT unnest(range(now_us - 1800000000, now_us + 1, 15000000)) AS step_us FROM bounds)
+"""
+
+
+def _aligned_sql(metric: str) -> str:
+    return f"""
+WITH {_RANGE_CTE},
+s AS (SELECT DISTINCT job, instance, epoch_us(ts) AS t, value FROM metric_samples, bounds
+      WHERE metric = '{metric}' AND epoch_us(ts) > now_us - 2100000000 AND epoch_us(ts) <= now_us),
+grid AS (SELECT job, instance, step_us FROM (SELECT DISTINCT job, instance FROM s) CROSS JOIN steps)
+SELECT g.job, g.instance, to_timestamp(g.step_us // 1000000) AS step, s.value
+FROM grid g ASOF JOIN s ON g.job = s.job AND g.instance = s.instance AND s.t <= g.step_us
+WHERE s.t > g.step_us - 300000000 AND CAST(s.value AS VARCHAR) <> 'nan'
+"""
+
+
+TARGET_HEALTH_SERIES_SQL = _aligned_sql("up")
+SCRAPE_DURATION_SERIES_SQL = _aligned_sql("scrape_duration_seconds")
+TARGETS_UP_SQL = f"SELECT step, sum(value) AS targets_up FROM ({TARGET_HEALTH_SERIES_SQL}) GROUP BY step"
+LAST_NOT_NULL_SQL = f"SELECT max(step) AS step, arg_max(targets_up, step) AS value FROM ({TARGETS_UP_SQL})"
+HEALTH_STATUS_SQL = f"""
+SELECT value, CASE WHEN value IS NULL THEN 'no_data' WHEN value >= 1 THEN 'green' ELSE 'red' END AS status
+FROM ({LAST_NOT_NULL_SQL})
+"""
+SERIES_LABEL_SQL = "SELECT DISTINCT job, instance, job || ' (' || instance || ')' AS label FROM metric_samples"
+METRIC_RANGE_SELECT_UP_SQL = f"""
+WITH {_RANGE_CTE}
+SELECT DISTINCT metric, job, instance, ts, value FROM metric_samples, bounds
+WHERE metric = 'up' AND epoch_us(ts) > now_us - 2100000000 AND epoch_us(ts) <= now_us
+"""
+DASHBOARD_REFRESH_SQL = f"""
+SELECT 'targets_up' AS panel, CAST(NULL AS VARCHAR) AS series, step, value, status
+FROM ({LAST_NOT_NULL_SQL}) l,
+     LATERAL (SELECT CASE WHEN l.value IS NULL THEN 'no_data' WHEN l.value >= 1 THEN 'green' ELSE 'red' END AS status)
+UNION ALL
+SELECT 'target_health', job || ' (' || instance || ')', step, value, CAST(NULL AS VARCHAR) FROM ({TARGET_HEALTH_SERIES_SQL})
+UNION ALL
+SELECT 'scrape_duration', job || ' (' || instance || ')', step, value, CAST(NULL AS VARCHAR) FROM ({SCRAPE_DURATION_SERIES_SQL})
+"""

@@ -157,3 +157,40 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Append one keyless record per encoded accepted profile to a topic folder; the appended records."""
     msgs = encode_messages(profiles.normalize_profile(_responses(spark, folder)))
     return append_to_topic(msgs, new_run_folder(spark, "topic"))
+
+
+# Reference SQL (DuckDB) over the tables api_responses and ingest_runs.
+
+_STANDING_CALLS = """
+calls AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY landed_at) AS rn
+                         FROM api_responses) WHERE rn = 1)
+"""
+_LATEST_ATTEMPTS = """
+attempts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY updated_at DESC) AS rn
+                            FROM ingest_runs) WHERE rn = 1)
+"""
+
+FILTER_HTTP_OK_SQL = f"""
+WITH {_STANDING_CALLS}
+SELECT request_id, run_id, fetched_at, status, body, elapsed_ms, landed_at FROM calls
+WHERE status IS NOT NULL AND NOT (status BETWEEN 400 AND 599)
+"""
+
+BOUNDED_INGEST_SQL = f"""
+WITH {_STANDING_CALLS}, {_LATEST_ATTEMPTS}
+SELECT c.request_id, c.run_id, c.fetched_at,
+       (epoch_us(c.fetched_at) - epoch_us(a.started_at)) / 1000000.0 AS offset_s
+FROM calls c JOIN attempts a ON c.run_id = a.run_id
+WHERE epoch_us(c.fetched_at) - epoch_us(a.started_at) BETWEEN 0 AND 120000000
+"""
+
+INGEST_RUN_ATTEMPTS_SQL = f"""
+WITH {_LATEST_ATTEMPTS},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dag_id, logical_date
+                                        ORDER BY try_number DESC, started_at DESC, run_id DESC) AS k
+           FROM attempts)
+SELECT dag_id, logical_date, count(*) AS attempts, max(try_number) AS last_try,
+       max(CASE WHEN k = 1 THEN state END) AS final_state, min(started_at) AS first_started_at,
+       max(CASE WHEN k = 1 THEN ended_at END) AS last_ended_at, count(*) > 1 AS retried
+FROM ranked GROUP BY dag_id, logical_date
+"""

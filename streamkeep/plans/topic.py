@@ -119,3 +119,25 @@ def merge_messages_into_users(spark: SparkSession, folder: str) -> DataFrame:
     return merge_messages(_users(spark, folder), _records(spark, folder), root)
 
 
+
+
+# Reference SQL (DuckDB) over the table topic_records.
+
+TOPIC_STATS_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM topic_records GROUP BY ALL)
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS offset_gaps, min(ts) AS first_ts, max(ts) AS last_ts,
+       CASE WHEN max(ts) <> min(ts)
+            THEN count(*) / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0) END AS rate_per_s
+FROM r GROUP BY topic, "partition"
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH r AS (SELECT value, "partition", "offset", count(*) AS copies FROM topic_records
+           WHERE topic = 'users_created' AND value IS NOT NULL AND octet_length(value) > 0 GROUP BY ALL),
+v AS (SELECT value, min(struct_pack(p := "partition", o := "offset")) AS first,
+             sum(copies) AS rows, count(*) AS records FROM r GROUP BY value)
+SELECT first.p AS first_partition, first.o AS first_offset, CAST(rows AS BIGINT) AS rows, records,
+       CAST(rows - records AS BIGINT) AS redelivered, records - 1 AS resent
+FROM v WHERE rows > 1
+"""
