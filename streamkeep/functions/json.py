@@ -78,31 +78,61 @@ def path_exists(v: Column, dotted: str) -> Column:
 # Printable ASCII other than quote and backslash needs no escape.
 _PLAIN_ASCII = r"\A[ !#-\[\]-~]*\z"
 
-_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
 
+def _sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _escape_char(ch: Column) -> Column:
-    expr = None
-    for raw, escaped in _SHORT_ESCAPES.items():
-        expr = (F.when(ch == raw, escaped) if expr is None else expr.when(ch == raw, escaped))
-    code = F.ascii(ch)
-    utf16 = F.lower(F.hex(F.encode(ch, "UTF-16BE")))
-    return expr.when((code >= 32) & (code <= 126), ch).otherwise(
-        F.regexp_replace(utf16, "(.{4})", r"\\u$1")
+
+# Escapes by character code: quote, backslash, newline, return, tab, backspace, form feed.
+_SHORT_ESCAPES = {34: '\\"', 92: "\\\\", 10: "\\n", 13: "\\r", 9: "\\t", 8: "\\b", 12: "\\f"}
+
+
+def json_string_sql(column: str) -> str:
+    """SQL text of :func:`json_string` for the column named ``column``."""
+    c = f"`{column}`"
+    short = " ".join(f"WHEN {code} THEN {_sql_literal(esc)}" for code, esc in _SHORT_ESCAPES.items())
+    unicode_escape = "regexp_replace(lower(hex(encode(ch, 'UTF-16BE'))), '(.{4})', " + _sql_literal(r"\\u$1") + ")"
+    per_char = (
+        f"CASE ascii(ch) {short} ELSE CASE WHEN ascii(ch) BETWEEN 32 AND 126 THEN ch "
+        f"ELSE {unicode_escape} END END"
+    )
+    slow = f"array_join(transform(split({c}, ''), ch -> {per_char}), '')"
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null' ELSE concat('\"', "
+        f"CASE WHEN {c} RLIKE {_sql_literal(_PLAIN_ASCII)} THEN {c} ELSE {slow} END, '\"') END"
     )
 
 
-def json_string(text: Column) -> Column:
-    """``text`` as a JSON string literal in escaped ASCII, or ``null`` for NULL.
+def json_string(text: Column | str) -> Column:
+    """A text column as a JSON string literal in escaped ASCII, or ``null`` for NULL.
 
     Quote and backslash get a backslash; newline, return, tab, backspace and
     form feed their short escapes; other control characters and every
     character above U+007E a lower-case ``\\uXXXX`` escape (a surrogate pair
     above U+FFFF). Text that is plain printable ASCII takes a fast path.
+    ``text`` is a column or a column name; built as one SQL expression, so a
+    wide row of such columns stays cheap to plan.
     """
-    slow = F.array_join(F.transform(F.split(text, ""), _escape_char), "")
-    body = F.when(text.rlike(_PLAIN_ASCII), text).otherwise(slow)
-    return F.when(text.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
+    if isinstance(text, str):
+        return F.expr(json_string_sql(text))
+    return _json_string_column(text)
+
+
+def _json_string_column(text: Column) -> Column:
+    plain = text.rlike(_PLAIN_ASCII)
+    escaped = F.array_join(F.transform(F.split(text, ""), _escape_char), "")
+    return F.when(text.isNull(), F.lit("null")).otherwise(
+        F.concat(F.lit('"'), F.when(plain, text).otherwise(escaped), F.lit('"')))
+
+
+def _escape_char(ch: Column) -> Column:
+    code = F.ascii(ch)
+    expr = None
+    for c, esc in _SHORT_ESCAPES.items():
+        expr = F.when(code == c, esc) if expr is None else expr.when(code == c, esc)
+    utf16 = F.lower(F.hex(F.encode(ch, "UTF-16BE")))
+    return expr.when((code >= 32) & (code <= 126), ch).otherwise(F.regexp_replace(utf16, "(.{4})", r"\\u$1"))
 
 
 def json_object(members: list[tuple[str, Column]]) -> Column:

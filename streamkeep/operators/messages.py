@@ -7,32 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamkeep.contract import MESSAGE_FIELDS, MESSAGE_SCHEMA, TOPIC
-from streamkeep.functions.json import json_object, json_string
+from streamkeep.functions.json import json_string_sql
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
 _DECODE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
 
 
-def encode_message_text(row: Column | None = None) -> Column:
+def encode_message_text() -> Column:
     """The message text of a normalized row, nulls kept, in escaped ASCII.
 
     Members are separated by ``", "`` and names followed by ``": "``; every
-    value is a JSON string or ``null``.
+    value is a JSON string or ``null``. Built as one SQL expression over the
+    normalized columns.
     """
-    def s(name: str) -> Column:
-        return json_string(F.col(name))
-
-    address = json_object([
+    def obj(members: list[tuple[str, str]]) -> str:
+        parts = []
+        for i, (name, value) in enumerate(members):
+            sep = "" if i == 0 else ", "
+            parts.append("'" + sep + '"' + name + '": ' + "'")
+            parts.append(value)
+        return "concat('{', " + ", ".join(parts) + ", '}')"
+
+    s = json_string_sql
+    address = obj([
         ("street", s("street")), ("city", s("city")), ("state", s("state")),
         ("country", s("country")), ("postcode", s("postcode")),
-        ("coordinates", json_object([("latitude", s("latitude")), ("longitude", s("longitude"))])),
-        ("timezone", json_object([("offset", s("tz_offset")), ("description", s("tz_description"))])),
+        ("coordinates", obj([("latitude", s("latitude")), ("longitude", s("longitude"))])),
+        ("timezone", obj([("offset", s("tz_offset")), ("description", s("tz_description"))])),
     ])
-    members = []
-    for name in MESSAGE_FIELDS:
-        members.append((name, address if name == "address" else s(name)))
-    return json_object(members)
+    return F.expr(obj([(name, address if name == "address" else s(name)) for name in MESSAGE_FIELDS]))
 
 
 def encode_messages(normalized: DataFrame) -> DataFrame:

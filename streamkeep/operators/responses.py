@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkeep.contract import REQUIRED_PROFILE_PATHS, TEXT_DATE_PATHS
-from streamkeep.functions.json import path_exists, strict_value, variant_is_object, variant_is_string, wrapped_json
+from streamkeep.functions.json import strict_value, wrapped_json
 from streamkeep.session import prepare
 
 REASONS = ["accepted", "fetch_error", "empty_results", "format_error"]
@@ -36,53 +36,49 @@ def standing(df: DataFrame, order: str = "landed_at", key: str = "request_id") -
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in rest])
 
 
+def _complete_sql(profile: str) -> str:
+    """SQL: the profile is an object holding every required path, both dates as JSON strings."""
+    checks = [f"try_variant_get({profile}, '$', 'struct<>') IS NOT NULL"]
+    checks += [f"try_variant_get({profile}, '$.{p}', 'variant') IS NOT NULL" for p in REQUIRED_PROFILE_PATHS]
+    checks += [f"coalesce(schema_of_variant(try_variant_get({profile}, '$.{p}', 'variant')) = 'STRING', false)"
+               for p in TEXT_DATE_PATHS]
+    return " AND ".join(checks)
+
+
 def annotate(responses: DataFrame) -> DataFrame:
     """Add per-row verdict columns to landed calls.
 
     ``status_ok``, ``body_ok``, ``results_kind``, ``n_results``, ``profile``
     (variant of the first result when the call has one) and ``reason``, the
     first failing step: 'fetch_error', 'empty_results', 'format_error' or
-    'accepted'.
+    'accepted'. The body is parsed once; each later projection reads the
+    parsed value.
     """
     prepare(responses.sparkSession)
-    df = (
-        responses.withColumn("status_ok", http_ok(F.col("status")))
-        .withColumn("_wrapped", F.when(F.col("status_ok"), wrapped_json(F.col("body"))))
-        .withColumn("_doc", strict_value(F.col("_wrapped")))
-    )
-    root = F.try_variant_get(F.col("_doc"), "$", "struct<results: variant>")
-    df = df.withColumn("_results", root["results"]).withColumn("_root_object", root.isNotNull())
-    arr = F.try_variant_get(F.col("_results"), "$", "array<variant>")
-    df = df.withColumn("_arr", arr)
-    kind = (
-        F.when(F.col("_doc").isNull(), F.lit(None).cast("string"))
-        .when(~F.col("_root_object"), "other")
-        .when(F.col("_results").isNull(), "absent")
-        .when(F.is_variant_null(F.col("_results")), "null")
-        .when(F.col("_arr").isNotNull(), "array")
-        .otherwise("other")
-    )
-    df = (
-        df.withColumn("body_ok", F.when(F.col("status_ok"), F.col("_doc").isNotNull()))
-        .withColumn("results_kind", kind)
-        .withColumn("n_results", F.when(kind == "array", F.size(F.col("_arr"))))
-    )
-    first = F.col("_arr")[0]
-    has_results = (F.col("n_results") >= 1) & ~F.is_variant_null(first)
-    df = df.withColumn("profile", F.when(has_results, first))
-    p = F.col("profile")
-    complete = variant_is_object(p)
-    for path in REQUIRED_PROFILE_PATHS:
-        complete = complete & path_exists(p, path)
-    for path in TEXT_DATE_PATHS:
-        complete = complete & variant_is_string(F.try_variant_get(p, "$." + path, "variant"))
+    df = responses.withColumn("status_ok", http_ok(F.col("status")))
+    df = df.withColumn("_wrapped", F.when(F.col("status_ok"), wrapped_json(F.col("body"))))
+    df = df.withColumn("_doc", strict_value(F.col("_wrapped")))
+    df = df.withColumns({
+        "_root_object": F.expr("try_variant_get(_doc, '$', 'struct<>') IS NOT NULL"),
+        "_results": F.expr("try_variant_get(_doc, '$.results', 'variant')"),
+    })
+    df = df.withColumn("_arr", F.expr("try_variant_get(_results, '$', 'array<variant>')"))
+    df = df.withColumns({
+        "body_ok": F.expr("CASE WHEN status_ok THEN _doc IS NOT NULL END"),
+        "results_kind": F.expr(
+            "CASE WHEN _doc IS NULL THEN NULL WHEN NOT _root_object THEN 'other' "
+            "WHEN _results IS NULL THEN 'absent' WHEN is_variant_null(_results) THEN 'null' "
+            "WHEN _arr IS NOT NULL THEN 'array' ELSE 'other' END"),
+        "n_results": F.expr("CASE WHEN _doc IS NOT NULL AND _root_object AND _arr IS NOT NULL THEN size(_arr) END"),
+        "profile": F.expr("CASE WHEN size(_arr) >= 1 AND NOT is_variant_null(_arr[0]) THEN _arr[0] END"),
+    })
     reason = (
-        F.when(~F.col("status_ok") | ~F.col("body_ok"), "fetch_error")
-        .when(F.col("profile").isNull(), "empty_results")
-        .when(~F.coalesce(complete, F.lit(False)), "format_error")
-        .otherwise("accepted")
+        "CASE WHEN NOT status_ok OR NOT body_ok THEN 'fetch_error' "
+        "WHEN profile IS NULL THEN 'empty_results' "
+        f"WHEN NOT coalesce({_complete_sql('profile')}, false) THEN 'format_error' "
+        "ELSE 'accepted' END"
     )
-    return df.withColumn("reason", reason).drop("_wrapped", "_doc", "_results", "_root_object", "_arr")
+    return df.withColumn("reason", F.expr(reason)).drop("_wrapped", "_doc", "_results", "_root_object", "_arr")
 
 
 def filter_http_ok(responses: DataFrame) -> DataFrame:
