@@ -27,22 +27,32 @@ SAMPLE_KEY = ["metric", "job", "instance", "ts"]
 
 
 class Range:
-    """Dashboard range ``[start, now]`` in microseconds, as scalar columns computed from the samples."""
+    """Dashboard range ``[start, now]`` in microseconds since 1970-01-01 UTC.
+
+    ``now`` comes from one small aggregate over the sample times; the bounds
+    then enter every later filter as timestamp literals, so the Parquet scan
+    skips row groups outside the range.
+    """
 
     def __init__(self, samples: DataFrame, range_s: int = RANGE_SECONDS, step_s: int = STEP_SECONDS,
                  lookback_s: int = LOOKBACK_SECONDS):
-        step = step_s * MICROS
-        latest = samples.agg(F.max(micros(F.col("ts")))).scalar()
-        self.step = step
+        self.step = step_s * MICROS
         self.lookback = lookback_s * MICROS
-        self.now = F.floor(latest / F.lit(step)) * F.lit(step)
-        self.start = self.now - F.lit(range_s * MICROS)
+        latest = samples.agg(F.max(micros(F.col("ts")))).first()[0]
+        self.empty = latest is None
+        now = 0 if latest is None else latest // self.step * self.step
+        self.now = F.lit(now)
+        self.start = F.lit(now - range_s * MICROS)
+        self._lo = now - range_s * MICROS - self.lookback
+        self._hi = now
 
     def select(self, samples: DataFrame, metrics: list[str]) -> DataFrame:
         """Distinct samples of ``metrics`` with ``ts`` in ``(start - lookback, now]``."""
-        t = micros(F.col("ts"))
         rows = samples.where(F.col("metric").isin(metrics))
-        rows = rows.where((t > self.start - F.lit(self.lookback)) & (t <= self.now))
+        if self.empty:
+            return rows.limit(0)
+        rows = rows.where((F.col("ts") > F.timestamp_micros(F.lit(self._lo)))
+                          & (F.col("ts") <= F.timestamp_micros(F.lit(self._hi))))
         return rows.dropDuplicates(SAMPLE_KEY)
 
 

@@ -141,4 +141,5 @@ def count_by_reason(reasons: DataFrame) -> DataFrame:
 
 def reject_counts(responses: DataFrame) -> DataFrame:
     """Every call counted once under the first reason that applies to it."""
-    return count_by_reason(call_reasons(responses))
+    reasons = standing(annotate(responses).select("request_id", "landed_at", "reason"))
+    return count_by_reason(reasons)
