@@ -2,8 +2,7 @@
 
 ``strict_json`` parses text that must be exactly one JSON value.
 ``json_string`` writes a text value as a JSON string literal in the escaped
-ASCII form of the producer's serializer; ``json_object`` lays out members with
-``", "`` between them and ``": "`` after names.
+ASCII form of the producer's serializer.
 """
 
 from __future__ import annotations
@@ -65,16 +64,6 @@ def variant_is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
-def variant_is_string(v: Column) -> Column:
-    """True when the variant holds a JSON string."""
-    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
-
-
-def path_exists(v: Column, dotted: str) -> Column:
-    """True when ``dotted`` exists in ``v`` with an object at every step; its leaf may be JSON null."""
-    return F.try_variant_get(v, "$." + dotted, "variant").isNotNull()
-
-
 # Printable ASCII other than quote and backslash needs no escape.
 _PLAIN_ASCII = r"\A[ !#-\[\]-~]*\z"
 
@@ -133,13 +122,3 @@ def _escape_char(ch: Column) -> Column:
         expr = F.when(code == c, esc) if expr is None else expr.when(code == c, esc)
     utf16 = F.lower(F.hex(F.encode(ch, "UTF-16BE")))
     return expr.when((code >= 32) & (code <= 126), ch).otherwise(F.regexp_replace(utf16, "(.{4})", r"\\u$1"))
-
-
-def json_object(members: list[tuple[str, Column]]) -> Column:
-    """A JSON object of already encoded member values, in the given order."""
-    parts: list[Column] = [F.lit("{")]
-    for i, (name, value) in enumerate(members):
-        parts.append(F.lit(("" if i == 0 else ", ") + '"' + name + '": '))
-        parts.append(value)
-    parts.append(F.lit("}"))
-    return F.concat(*parts)

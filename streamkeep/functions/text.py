@@ -1,4 +1,4 @@
-"""Text helpers: street line, postcode, dates, keys, labels and status."""
+"""Text helpers: keys, labels and status."""
 
 from __future__ import annotations
 
@@ -9,26 +9,6 @@ from pyspark.sql import functions as F
 UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
-def leaf_text(v: Column, dotted: str) -> Column:
-    """Leaf of a parsed profile as text: strings as they are, JSON null as NULL, anything else as JSON text."""
-    return F.try_variant_get(v, "$." + dotted, "string")
-
-
-def python_text(v: Column, dotted: str) -> Column:
-    """Leaf as the producer formats it into text: like :func:`leaf_text`, but JSON null gives 'None'."""
-    return F.coalesce(leaf_text(v, dotted), F.lit("None"))
-
-
-def street_line(number: Column, name: Column) -> Column:
-    """Street number and name joined by one space."""
-    return F.concat(number, F.lit(" "), name)
-
-
-def date_prefix(text: Column) -> Column:
-    """First ten characters of a date text, unchecked and unshifted."""
-    return F.substring(text, 1, 10)
-
-
 def is_uuid(key: Column) -> Column:
     """True when ``key`` is a well-formed UUID; NULL keys give false."""
     return F.coalesce(key.rlike(UUID_PATTERN), F.lit(False))
