@@ -126,3 +126,22 @@ def merge_users(stored: DataFrame, incoming: DataFrame, merged_at: Column | None
 
 
 USER_TABLE_COLUMNS = USER_COLUMNS
+
+
+def field_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per id present on both sides, one row per field whose value an upsert would change.
+
+    ``id, field, stored_value, incoming_value``; NULL equals only NULL. Fields
+    are the twelve text fields and the address text. One join on the key; the
+    changed fields are unpivoted with ``explode`` inside each row.
+    """
+    fields = VALUE_FIELDS + ["address"]
+    s = stored.select("id", *[F.col(c).alias("s_" + c) for c in fields])
+    i = incoming.select("id", *[F.col(c).alias("i_" + c) for c in fields])
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col("s_" + c).alias("stored_value"), F.col("i_" + c).alias("incoming_value"))
+        for c in fields
+    ])
+    changed = F.filter(pairs, lambda p: ~p["stored_value"].eqNullSafe(p["incoming_value"]))
+    return s.join(i, "id").select("id", F.explode(changed).alias("_c")).select(
+        "id", "_c.field", "_c.stored_value", "_c.incoming_value")

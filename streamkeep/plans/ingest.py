@@ -194,3 +194,8 @@ SELECT dag_id, logical_date, count(*) AS attempts, max(try_number) AS last_try,
        max(CASE WHEN k = 1 THEN ended_at END) AS last_ended_at, count(*) > 1 AS retried
 FROM ranked GROUP BY dag_id, logical_date
 """
+
+
+def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attempt: calls, landings, calls landed twice or late, and landing delay."""
+    return runs.landing_delays(_responses(spark, folder))

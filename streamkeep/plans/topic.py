@@ -113,6 +113,12 @@ def merge_messages(stored: DataFrame, records: DataFrame, table_root: str) -> Da
     return spark.read.parquet(f"{table_root}/version").select(*USER_COLUMNS, "action")
 
 
+def user_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored user with an incoming version on the topic: each field the upsert would change."""
+    incoming = keys.latest_messages(_records(spark, folder)).select("id", *VALUE_FIELDS, "address")
+    return keys.field_changes(_users(spark, folder), incoming)
+
+
 def merge_messages_into_users(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the topic's current messages into the user table; one row per id with its action."""
     root = new_run_folder(spark, "created_users")

@@ -161,3 +161,16 @@ def test_merge_users_actions(spark):
     kept = out["22222222-2222-3333-4444-555555555555"]
     assert kept.action == "kept" and kept.ingested_at == T0
     assert out[ID].ingested_at != T0
+
+
+def test_field_changes_lists_each_changed_field(spark):
+    other = "11111111-2222-3333-4444-555555555555"
+    stored = users(spark, [(ID, "Ada", "Quill", "f"), (other, "Bo"), ("22222222-2222-3333-4444-555555555555", "Keep")])
+    cols = ("id string, first_name string, last_name string, gender string, email string, username string, "
+            "password string, dob string, registered_date string, phone string, picture string, nationality string, "
+            "address string")
+    incoming = spark.createDataFrame(
+        [(ID, "Ada", None, "f") + (None,) * 8 + ('{"city":"X"}',), (other, "Bo") + (None,) * 11,
+         ("99999999-2222-3333-4444-555555555555", "New") + (None,) * 11], cols)
+    got = sorted(tuple(r) for r in keys.field_changes(stored, incoming).collect())
+    assert got == [(ID, "address", None, '{"city":"X"}'), (ID, "last_name", "Quill", None)]

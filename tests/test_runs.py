@@ -87,3 +87,19 @@ def test_fetch_latency_quantiles_within_rank_band(spark):
             lo = vals[max(1, math.floor((q - 0.01) * n)) - 1]
             hi = vals[min(n, math.ceil((q + 0.01) * n)) - 1]
             assert lo <= v <= hi
+
+
+def test_landing_delays(spark):
+    w = dt.timedelta
+    rows = [
+        (1, 200, "{}", 1, T0, T0 + w(seconds=2)),
+        (2, 200, "{}", 1, T0, T0 + w(hours=5)),                     # late
+        (3, 200, "{}", 1, T0, T0 + w(seconds=3)),
+        (3, 200, "{}", 1, T0, T0 + w(days=1)),                       # landed again
+        (4, None, None, None, T0, T0 + w(seconds=30)),               # manual call
+    ]
+    got = {r.run_id: r for r in runs.landing_delays(responses(spark, rows)).collect()}
+    r = got[1]
+    assert (r.calls, r.landings, r.relanded_calls, r.late_calls) == (3, 4, 1, 1)
+    assert r.max_delay_s == 5 * 3600.0 and r.p95_delay_s == 5 * 3600.0
+    assert (got[None].calls, got[None].max_delay_s) == (1, 30.0)
