@@ -70,7 +70,7 @@ def annotate(responses: DataFrame) -> DataFrame:
             "WHEN _results IS NULL THEN 'absent' WHEN is_variant_null(_results) THEN 'null' "
             "WHEN _arr IS NOT NULL THEN 'array' ELSE 'other' END"),
         "n_results": F.expr("CASE WHEN _doc IS NOT NULL AND _root_object AND _arr IS NOT NULL THEN size(_arr) END"),
-        "profile": F.expr("CASE WHEN size(_arr) >= 1 AND NOT is_variant_null(_arr[0]) THEN _arr[0] END"),
+        "profile": F.expr("CASE WHEN size(_arr) >= 1 AND NOT is_variant_null(get(_arr, 0)) THEN get(_arr, 0) END"),
     })
     reason = (
         "CASE WHEN NOT status_ok OR NOT body_ok THEN 'fetch_error' "

@@ -25,10 +25,6 @@ LANDED_SCHEMA = (
 )
 
 
-class FetchTimeout(Exception):
-    """The call got no response within the timeout."""
-
-
 def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
     """GET ``url``; returns status and body text. HTTP errors are responses, not failures."""
     import urllib.error
@@ -39,8 +35,10 @@ def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
             return r.status, r.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as e:
         return e.code, e.read().decode("utf-8", errors="replace")
-    except TimeoutError as e:
-        raise FetchTimeout(str(e)) from e
+    except urllib.error.URLError as e:
+        if isinstance(e.reason, TimeoutError):
+            raise TimeoutError(str(e)) from e
+        raise
 
 
 def _fetch_batches(transport: Callable, timeout_s: float, url: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -53,7 +51,7 @@ def _fetch_batches(transport: Callable, timeout_s: float, url: str) -> Callable[
                 try:
                     status, body = transport(getattr(row, "url", url) or url, timeout_s, row)
                     elapsed = int(round((time.monotonic() - t0) * 1000))
-                except FetchTimeout:
+                except TimeoutError:
                     status, body, elapsed = None, None, int(timeout_s * 1000)
                 except Exception:
                     status, body, elapsed = None, None, None
@@ -70,8 +68,10 @@ def fetch_responses(requests: DataFrame, transport: Callable | None = None, time
     """One landed row per request row (``request_id``, ``run_id`` and optionally ``url``).
 
     ``transport(url, timeout_s, request_row)`` returns ``(status, body)``,
-    raises :class:`FetchTimeout` on a timeout and anything else on a failed
-    connection. The default transport is a plain HTTP GET.
+    raises ``TimeoutError`` on a timeout and any other exception on a failed
+    connection. The default transport is a plain HTTP GET. The batch function
+    shipped to executors is a closure over the transport, so executors need
+    only the transport's own imports.
     """
     if transport is None:
         def transport(u, t, _row):
