@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.contract import MESSAGE_FIELDS, USER_COLUMNS, VALUE_FIELDS
 from streamkeep.functions.text import UUID_PATTERN, is_uuid, user_key
-from streamkeep.operators.messages import RECORD_KEY, address_text, decode, decode_message, topic_records
+from streamkeep.operators.messages import RECORD_KEY, address_text, decode, topic_records
 
 ORDER_COLUMNS = ["timestamp", "partition", "offset"]
 
@@ -18,8 +18,13 @@ def keyed(decoded: DataFrame) -> DataFrame:
 
 
 def validate_key(records: DataFrame) -> DataFrame:
-    """``topic, partition, offset, id`` for each record of the topic with a valid id."""
-    return keyed(decode_message(records)).select(*RECORD_KEY, "id")
+    """``topic, partition, offset, id`` for each record of the topic with a valid id.
+
+    Copies of a record are equal, so rows are decoded where they are read and
+    only the small ``(record, id)`` rows are shuffled to drop copies.
+    """
+    valid = keyed(decode(topic_records(records), keep=RECORD_KEY)).select(*RECORD_KEY, "id")
+    return valid.dropDuplicates(RECORD_KEY)
 
 
 def invalid_keys(decoded: DataFrame) -> DataFrame:
@@ -45,9 +50,9 @@ def invalid_keys(decoded: DataFrame) -> DataFrame:
 
 def invalid_key_rows(records: DataFrame) -> DataFrame:
     """``topic, partition, offset, raw_id, reason`` for each record of the topic that has no valid key."""
-    rows = topic_records(records).dropDuplicates(RECORD_KEY).withColumn("_text", F.col("value").cast("string"))
+    rows = topic_records(records).withColumn("_text", F.col("value").cast("string"))
     decoded = decode(rows, keep=RECORD_KEY + ["_text"])
-    return invalid_keys(decoded).select(*RECORD_KEY, "raw_id", "reason")
+    return invalid_keys(decoded).select(*RECORD_KEY, "raw_id", "reason").dropDuplicates(RECORD_KEY)
 
 
 def latest_per_key(rows: DataFrame, order: list[str] | None = None, payload: list[str] | None = None) -> DataFrame:

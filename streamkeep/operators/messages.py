@@ -74,22 +74,31 @@ def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     ``keep`` names input columns to carry along (default: the record key and
     ``timestamp``). NULL or empty text gives all NULL and ``malformed`` false;
-    malformed JSON, literal null or a non-object root give all NULL and
-    ``malformed`` true; a non-object address gives a NULL address and
-    ``malformed`` true. Extra members and text after the root are ignored.
+    malformed or truncated JSON, literal null or a non-object root give all
+    NULL and ``malformed`` true; a non-object address gives a NULL address,
+    the other fields kept, and ``malformed`` true. Extra members and text after
+    the root are ignored. Spark's permissive parser keeps the fields read
+    before a syntax error, so rows it flags are checked again for a complete
+    leading JSON object, and all fields are cleared when there is none.
     """
     keep = RECORD_KEY + ["timestamp"] if keep is None else keep
-    parsed = records.select(*keep, decoded_struct(value_text(F.col("value"))).alias("_m"))
+    parsed = records.select(*keep, value_text(F.col("value")).alias("_t")).withColumn("_m", decoded_struct(F.col("_t")))
+    corrupt = F.col("_m")["_corrupt_record"].isNotNull()
+    broken = corrupt & F.json_object_keys(F.col("_t")).isNull()
     return parsed.select(
         *keep,
-        *[F.col("_m")[f].alias(f) for f in MESSAGE_FIELDS],
-        F.coalesce(F.col("_m")["_corrupt_record"].isNotNull(), F.lit(False)).alias("malformed"),
+        *[F.when(~broken, F.col("_m")[f]).alias(f) for f in MESSAGE_FIELDS],
+        F.coalesce(corrupt, F.lit(False)).alias("malformed"),
     )
 
 
 def decode_message(records: DataFrame) -> DataFrame:
-    """One row per record of the topic, decoded."""
-    return decode(distinct_records(topic_records(records)), keep=RECORD_KEY)
+    """One row per record of the topic, decoded.
+
+    Copies of a record are equal, so rows are decoded where they are read and
+    the decoded rows are deduplicated by record.
+    """
+    return distinct_records(decode(topic_records(records), keep=RECORD_KEY))
 
 
 def flatten_message(records: DataFrame) -> DataFrame:

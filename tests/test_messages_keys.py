@@ -41,6 +41,8 @@ DECODE_CASES = [
     msg(id=ID.upper()), msg(id=ID + "\n"), msg(id="{" + ID + "}"), msg(id=ID.replace("-", "")),
     msg(address={"street": None, "city": None, "state": None, "country": None, "postcode": None,
                  "coordinates": None, "timezone": None}),
+    msg()[: msg().index('"city"') + 3],  # truncated inside the address
+    msg()[: msg().index('"email"') - 2],  # truncated after the address
 ]
 
 
