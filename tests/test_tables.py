@@ -134,3 +134,121 @@ def test_decode_of_encode_is_identity(spark, folder):
     pairs = n.select(message_struct().alias("direct"), decoded_struct(encode_message_text()).alias("decoded"))
     diff = pairs.where(~F.col("direct").eqNullSafe(F.col("decoded").dropFields("_corrupt_record")))
     assert diff.count() == 0
+
+
+@pytest.fixture(scope="module")
+def attempts(spark, folder):
+    latest = {}
+    for r in spark.read.parquet(f"{folder}/ingest_runs.parquet").collect():
+        if r.run_id not in latest or r.updated_at > latest[r.run_id].updated_at:
+            latest[r.run_id] = r
+    return latest
+
+
+def _position(call, attempt):
+    d = call["fetched_at"] - attempt.started_at
+    if d < dt.timedelta(0):
+        return "before"
+    return "in" if d <= dt.timedelta(seconds=120) else "after"
+
+
+def test_run_summary_equals_brute_force(spark, folder, landed, attempts):
+    calls = [c for c in M.standing(landed) if c["run_id"] is not None and c["run_id"] in attempts]
+    got = {r.run_id: r for r in ingest.run_ingest_summary(spark, folder).collect()}
+    assert set(got) == set(attempts)
+    for run_id, a in attempts.items():
+        mine = [c for c in calls if c["run_id"] == run_id]
+        inside = [c for c in mine if _position(c, a) == "in"]
+        reasons = Counter(M.reason(c) for c in inside)
+        r = got[run_id]
+        assert (r.calls, r.in_window, r.late_calls) == (
+            len(mine), len(inside), sum(1 for c in mine if _position(c, a) == "after"))
+        assert (r.accepted, r.fetch_error, r.empty_results, r.format_error) == tuple(
+            reasons.get(k, 0) for k in ["accepted", "fetch_error", "empty_results", "format_error"])
+        assert r.state == a.state and r.try_number == a.try_number
+
+
+def test_produce_profiles_equals_brute_force(spark, folder, landed, attempts):
+    exp = set()
+    for rid, (c, n) in M.accepted(landed).items():
+        if c["run_id"] in attempts and _position(c, attempts[c["run_id"]]) == "in":
+            exp.add((rid, c["run_id"], M.encode(n)))
+    got = [tuple(r) for r in ingest.produce_profiles(spark, folder).collect()]
+    assert len(got) == len(exp) and set(got) == exp
+
+
+def test_topic_publish_appends_one_record_per_message(spark, folder, landed):
+    got = ingest.topic_publish(spark, folder).collect()
+    exp = Counter(M.encode(n) for _, n in M.accepted(landed).values())
+    assert Counter(bytes(r.value).decode() for r in got) == exp
+    assert len({(r.partition, r.offset) for r in got}) == len(got)
+    assert all(r.key is None and r.topic == "users_created" and r.timestampType == 0 for r in got)
+
+
+def test_fetch_latency_within_rank_band(spark, folder, landed):
+    per_run = {}
+    for c in M.standing(landed):
+        if c["run_id"] is not None and c["elapsed_ms"] is not None:
+            per_run.setdefault(c["run_id"], []).append(c["elapsed_ms"])
+    got = {r.run_id: r for r in ingest.fetch_latency_quantiles(spark, folder).collect()}
+    assert set(got) == set(per_run)
+    for run_id, vals in per_run.items():
+        vals.sort()
+        n = len(vals)
+        r = got[run_id]
+        assert r.calls == n and r.max_ms == vals[-1]
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms)):
+            assert vals[max(1, math.floor((q - 0.01) * n)) - 1] <= v <= vals[min(n, math.ceil((q + 0.01) * n)) - 1]
+
+
+def test_approx_distinct_users_within_five_percent(spark, folder):
+    per_day = {}
+    for r in spark.read.parquet(f"{folder}/topic_records.parquet").collect():
+        if r.topic != "users_created":
+            continue
+        text, ok = M.utf8(r.value)
+        if not ok:
+            continue
+        d, _ = M.decode_text(text)
+        if M.is_uuid(d["id"]):
+            day = r.timestamp.replace(tzinfo=None).date()
+            per_day.setdefault(day, set()).add(d["id"].lower())
+    got = {r.day: r.users_approx for r in topic.approx_distinct_users(spark, folder).collect()}
+    assert set(got) == set(per_day)
+    for day, ids in per_day.items():
+        assert abs(got[day] - len(ids)) <= 0.05 * len(ids)
+
+
+def test_streams_equal_batch(spark, folder):
+    from streamkeep.plans import streams
+    from streamkeep.contract import MESSAGE_FIELDS
+    batch = {tuple(r[f] for f in MESSAGE_FIELDS) for r in topic.latest_per_key(spark, folder).collect()}
+    streamed = {tuple(r[f] for f in MESSAGE_FIELDS) for r in streams.stream_ingest(spark, folder).collect()}
+    assert streamed == batch
+    assert {tuple(r) for r in streams.stream_topic_stats(spark, folder).collect()} == {
+        tuple(r) for r in topic.topic_stats(spark, folder).collect()}
+    assert {tuple(r) for r in streams.stream_reject_counts(spark, folder).collect()} == {
+        tuple(r) for r in ingest.reject_counts(spark, folder).collect()}
+    assert {tuple(r) for r in streams.stream_publish_profiles(spark, folder).collect()} == {
+        tuple(r) for r in ingest.produce_profiles(spark, folder).collect()}
+    assert streams.topic_stream_scan(spark, folder).count() == spark.read.parquet(
+        f"{folder}/topic_records.parquet").where("topic = 'users_created'").count()
+
+
+def test_merge_equals_brute_force(spark, folder):
+    from streamkeep.contract import VALUE_FIELDS
+    stored = {r.id: r.asDict() for r in spark.read.parquet(f"{folder}/created_users.parquet").collect()}
+    incoming = {r.id: r.asDict() for r in topic.latest_per_key(spark, folder).collect()}
+    got = {r.id: r.asDict() for r in topic.merge_messages_into_users(spark, folder).collect()}
+    assert set(got) == set(stored) | set(incoming)
+    fields = VALUE_FIELDS + ["address"]
+    for k, row in got.items():
+        if k not in incoming:
+            assert row["action"] == "kept" and row == {**stored[k], "action": "kept"}
+            continue
+        assert {f: row[f] for f in fields} == {f: incoming[k][f] for f in fields}
+        if k not in stored:
+            assert row["action"] == "inserted"
+        else:
+            same = all(stored[k][f] == incoming[k][f] for f in fields)
+            assert row["action"] == ("unchanged" if same else "updated")
