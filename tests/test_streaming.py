@@ -149,3 +149,17 @@ def test_publisher_stream_equals_batch(spark, run_dir):
     assert got == exp and {r[0] for r in got} == {1, 7}
     topic_values = [bytes(r.value).decode() for r in spark.read.parquet(topic_path).collect()]
     assert sorted(set(topic_values)) == sorted({r[2] for r in got})
+
+
+def test_consumer_creates_namespace_and_table_if_absent(spark, run_dir):
+    parts = topic_parts(spark)
+    landing, root = os.path.join(run_dir, "landing"), os.path.join(run_dir, "table")
+    land(parts[0], landing)
+    consumer.run_consumer(spark, landing, root)
+    assert spark.catalog.databaseExists(consumer.NAMESPACE)
+    name = f"{consumer.NAMESPACE}.{consumer.TABLE}_history"
+    assert spark.catalog.tableExists(name)
+    consumer.ensure_namespace(spark)
+    consumer.ensure_table(spark, os.path.join(root, "history"))
+    cols = [c.name for c in spark.catalog.listColumns(name)]
+    assert cols[:2] == ["id", "first_name"] and {"timestamp", "partition", "offset", "batch_id"} <= set(cols)
