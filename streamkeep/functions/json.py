@@ -27,6 +27,13 @@ def wrapped_json(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + marker + '"]')))
 
 
+def whole_value_sql(wrapped: str) -> str:
+    """SQL: the :func:`wrapped_json` parse in column ``wrapped`` came from exactly one JSON value."""
+    marker = _sql_literal(_END_MARK)
+    return (f"(try_variant_get({wrapped}, '$[1]', 'string') <=> {marker}) "
+            f"AND try_variant_get({wrapped}, '$[2]', 'variant') IS NULL")
+
+
 def strict_value(wrapped: Column) -> Column:
     """The value inside a :func:`wrapped_json` parse when the text was exactly one JSON value, else NULL."""
     whole = (

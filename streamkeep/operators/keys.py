@@ -58,15 +58,16 @@ def invalid_key_rows(records: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, order: list[str] | None = None, payload: list[str] | None = None) -> DataFrame:
     """One row per ``id``: the whole row with the greatest ``order`` tuple.
 
-    The winner is taken as one struct, so a newer row with NULLs replaces an
-    older one in every field. An aggregate with partial aggregation: each task
-    keeps one candidate per id before the shuffle, so a hot id costs one row
-    per task.
+    The winner is taken as one struct led by the ordering columns, so a newer
+    row with NULLs replaces an older one in every field and ties resolve
+    deterministically. An aggregate with partial aggregation: each task keeps
+    one candidate per id before the shuffle, so a hot id costs one row per
+    task.
     """
     order = ORDER_COLUMNS if order is None else order
     payload = [c for c in rows.columns if c != "id"] if payload is None else payload
-    best = rows.groupBy("id").agg(
-        F.max_by(F.struct(*payload), F.struct(*order)).alias("_row"))
+    leading = [F.col(c).alias(f"_order{i}") for i, c in enumerate(order)]
+    best = rows.groupBy("id").agg(F.max(F.struct(*leading, *payload)).alias("_row"))
     return best.select("id", *[F.col("_row")[c].alias(c) for c in payload])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkeep.contract import REQUIRED_PROFILE_PATHS, TEXT_DATE_PATHS
-from streamkeep.functions.json import strict_value, wrapped_json
+from streamkeep.functions.json import whole_value_sql, wrapped_json
 from streamkeep.session import prepare
 
 REASONS = ["accepted", "fetch_error", "empty_results", "format_error"]
@@ -28,19 +28,25 @@ def http_ok(status: Column) -> Column:
 def standing(df: DataFrame, order: str = "landed_at", key: str = "request_id") -> DataFrame:
     """One row per ``key``: the row with the least ``order``.
 
-    An aggregate rather than a window, so each task keeps one row per key
-    before the shuffle and a key landed many times costs one row.
+    ``min`` over a struct that leads with ``order``: an aggregate rather than
+    a window, so each task keeps one row per key before the shuffle and a key
+    landed many times costs one row. Ties on ``order`` (copies) resolve to the
+    least whole row, so the choice is deterministic.
     """
     rest = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_row"))
+    picked = df.groupBy(key).agg(F.min(F.struct(F.col(order).alias("_order"), *rest)).alias("_row"))
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def _complete_sql(profile: str) -> str:
-    """SQL: the profile is an object holding every required path, both dates as JSON strings."""
-    checks = [f"try_variant_get({profile}, '$', 'struct<>') IS NOT NULL"]
-    checks += [f"try_variant_get({profile}, '$.{p}', 'variant') IS NOT NULL" for p in REQUIRED_PROFILE_PATHS]
-    checks += [f"coalesce(schema_of_variant(try_variant_get({profile}, '$.{p}', 'variant')) = 'STRING', false)"
+# Path of the first result inside the wrapped parse of a body (see wrapped_json).
+FIRST = "$[0].results[0]"
+
+
+def _complete_sql(source: str, prefix: str) -> str:
+    """SQL: the object at ``prefix`` of variant ``source`` holds every required path, both dates as JSON strings."""
+    checks = [f"try_variant_get({source}, '{prefix}', 'struct<>') IS NOT NULL"]
+    checks += [f"try_variant_get({source}, '{prefix}.{p}', 'variant') IS NOT NULL" for p in REQUIRED_PROFILE_PATHS]
+    checks += [f"coalesce(schema_of_variant(try_variant_get({source}, '{prefix}.{p}', 'variant')) = 'STRING', false)"
                for p in TEXT_DATE_PATHS]
     return " AND ".join(checks)
 
@@ -48,37 +54,52 @@ def _complete_sql(profile: str) -> str:
 def annotate(responses: DataFrame) -> DataFrame:
     """Add per-row verdict columns to landed calls.
 
-    ``status_ok``, ``body_ok``, ``results_kind``, ``n_results``, ``profile``
-    (variant of the first result when the call has one) and ``reason``, the
-    first failing step: 'fetch_error', 'empty_results', 'format_error' or
-    'accepted'. The body is parsed once; each later projection reads the
-    parsed value.
+    ``status_ok``, ``body_ok`` (the body is exactly one JSON value), ``_w``
+    (the parse of the body, in which the first result sits at path
+    :data:`FIRST`) and ``reason``, the first failing step: 'fetch_error',
+    'empty_results', 'format_error' or 'accepted'. The body is parsed once and
+    every later check navigates that one parse by path, so no part of a
+    document is copied.
     """
     prepare(responses.sparkSession)
     df = responses.withColumn("status_ok", http_ok(F.col("status")))
-    df = df.withColumn("_wrapped", F.when(F.col("status_ok"), wrapped_json(F.col("body"))))
-    df = df.withColumn("_doc", strict_value(F.col("_wrapped")))
-    df = df.withColumns({
-        "_root_object": F.expr("try_variant_get(_doc, '$', 'struct<>') IS NOT NULL"),
-        "_results": F.expr("try_variant_get(_doc, '$.results', 'variant')"),
+    df = df.withColumn("_w", F.when(F.col("status_ok"), wrapped_json(F.col("body"))))
+    df = df.withColumn("body_ok", F.expr(f"CASE WHEN status_ok THEN coalesce({whole_value_sql('_w')}, false) END"))
+    first_object = f"try_variant_get(_w, '{FIRST}', 'struct<>') IS NOT NULL"
+    has_first = (
+        f"CASE WHEN {first_object} THEN true "
+        f"ELSE coalesce(try_variant_get(_w, '{FIRST}', 'variant') IS NOT NULL "
+        f"AND NOT is_variant_null(try_variant_get(_w, '{FIRST}', 'variant')), false) END"
+    )
+    reason = (
+        "CASE WHEN NOT status_ok OR NOT body_ok THEN 'fetch_error' "
+        f"WHEN NOT ({has_first}) THEN 'empty_results' "
+        f"WHEN NOT coalesce({_complete_sql('_w', FIRST)}, false) THEN 'format_error' "
+        "ELSE 'accepted' END"
+    )
+    return df.withColumn("reason", F.expr(reason))
+
+
+def envelope(annotated: DataFrame) -> DataFrame:
+    """Add ``results_kind`` and ``n_results`` to annotated rows.
+
+    'array' when the body is an object whose ``results`` is an array, 'absent'
+    without ``results``, 'null' for JSON null, 'other' for any other value or
+    a root that is not an object; NULL when the body is not one JSON value.
+    """
+    df = annotated.withColumns({
+        "_root_object": F.expr("try_variant_get(_w, '$[0]', 'struct<>') IS NOT NULL"),
+        "_results": F.expr("try_variant_get(_w, '$[0].results', 'variant')"),
     })
     df = df.withColumn("_arr", F.expr("try_variant_get(_results, '$', 'array<variant>')"))
     df = df.withColumns({
-        "body_ok": F.expr("CASE WHEN status_ok THEN _doc IS NOT NULL END"),
         "results_kind": F.expr(
-            "CASE WHEN _doc IS NULL THEN NULL WHEN NOT _root_object THEN 'other' "
+            "CASE WHEN NOT body_ok OR body_ok IS NULL THEN NULL WHEN NOT _root_object THEN 'other' "
             "WHEN _results IS NULL THEN 'absent' WHEN is_variant_null(_results) THEN 'null' "
             "WHEN _arr IS NOT NULL THEN 'array' ELSE 'other' END"),
-        "n_results": F.expr("CASE WHEN _doc IS NOT NULL AND _root_object AND _arr IS NOT NULL THEN size(_arr) END"),
-        "profile": F.expr("CASE WHEN size(_arr) >= 1 AND NOT is_variant_null(get(_arr, 0)) THEN get(_arr, 0) END"),
+        "n_results": F.expr("CASE WHEN body_ok AND _root_object AND _arr IS NOT NULL THEN size(_arr) END"),
     })
-    reason = (
-        "CASE WHEN NOT status_ok OR NOT body_ok THEN 'fetch_error' "
-        "WHEN profile IS NULL THEN 'empty_results' "
-        f"WHEN NOT coalesce({_complete_sql('profile')}, false) THEN 'format_error' "
-        "ELSE 'accepted' END"
-    )
-    return df.withColumn("reason", F.expr(reason)).drop("_wrapped", "_doc", "_results", "_root_object", "_arr")
+    return df.drop("_root_object", "_results", "_arr")
 
 
 def filter_http_ok(responses: DataFrame) -> DataFrame:
@@ -89,29 +110,30 @@ def filter_http_ok(responses: DataFrame) -> DataFrame:
 
 def parse_envelope(responses: DataFrame) -> DataFrame:
     """Per passing call: whether the body is one JSON value, the kind of ``results`` and its length."""
-    calls = standing(annotate(responses).select("request_id", "landed_at", "status_ok", "body_ok", "results_kind", "n_results"))
+    calls = standing(envelope(annotate(responses)).select(
+        "request_id", "landed_at", "status_ok", "body_ok", "results_kind", "n_results"))
     return calls.where("status_ok").select("request_id", "body_ok", "results_kind", "n_results")
 
 
 def filter_has_results(responses: DataFrame) -> DataFrame:
     """Parsed calls whose ``results`` is a non-empty array starting with a non-null element."""
-    calls = standing(annotate(responses).select(
-        "request_id", "landed_at", "n_results", F.col("profile").isNotNull().alias("_has")))
+    calls = standing(envelope(annotate(responses)).select(
+        "request_id", "landed_at", "n_results", F.col("reason").isin("format_error", "accepted").alias("_has")))
     return calls.where("_has").select("request_id", "n_results")
 
 
 def first_result(responses: DataFrame) -> DataFrame:
     """The first profile of each call with results, as JSON text."""
-    calls = standing(annotate(responses).select(
-        "request_id", "landed_at", F.to_json(F.col("profile")).alias("profile")))
+    first = F.expr(f"CASE WHEN reason IN ('format_error', 'accepted') THEN to_json(try_variant_get(_w, '{FIRST}', 'variant')) END")
+    calls = standing(annotate(responses).select("request_id", "landed_at", first.alias("profile")))
     return calls.where(F.col("profile").isNotNull()).select("request_id", "profile")
 
 
 def accepted_calls(responses: DataFrame, **columns: Column) -> DataFrame:
     """Standing rows of the accepted calls, with ``columns`` computed on each landed row.
 
-    The columns may refer to ``profile``, the parsed first result; they are
-    evaluated only for accepted rows. A call's standing row is chosen among
+    The columns may navigate ``_w``, the parsed body, whose first result sits
+    at path :data:`FIRST`; they are evaluated only for accepted rows. A call's standing row is chosen among
     all of its landed rows before the verdict is applied.
     """
     accepted = F.col("reason") == "accepted"
