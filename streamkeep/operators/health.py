@@ -14,7 +14,7 @@ the time of the next one, a sample is the latest for exactly the steps in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamkeep.contract import LOOKBACK_SECONDS, RANGE_SECONDS, STEP_SECONDS

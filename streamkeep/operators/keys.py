@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkeep.contract import MESSAGE_FIELDS, USER_COLUMNS, VALUE_FIELDS
+from streamkeep.contract import MESSAGE_FIELDS, VALUE_FIELDS
 from streamkeep.functions.text import UUID_PATTERN, is_uuid, user_key
 from streamkeep.operators.messages import RECORD_KEY, address_text, decode, topic_records
 
@@ -131,8 +131,6 @@ def merge_users(stored: DataFrame, incoming: DataFrame, merged_at: Column | None
     return j.select(*out)
 
 
-USER_TABLE_COLUMNS = USER_COLUMNS
-
 
 def field_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per id present on both sides, one row per field whose value an upsert would change.

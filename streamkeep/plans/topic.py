@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamkeep.contract import USER_COLUMNS, VALUE_FIELDS
 from streamkeep.operators import keys, messages, topic

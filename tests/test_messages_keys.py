@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamkeep.contract import USER_SCHEMA
 from streamkeep.operators import keys, messages

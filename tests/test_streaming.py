@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from streamkeep.operators import keys, responses as R, topic
 from streamkeep.plans.ingest import publishable

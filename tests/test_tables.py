@@ -1,7 +1,6 @@
 """Jobs over the given tables: equal to their reference SQL (DuckDB) and to the Python model."""
 
 import datetime as dt
-import json
 import math
 import os
 from collections import Counter
