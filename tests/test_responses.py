@@ -146,3 +146,24 @@ def test_encode_message_matches_python_serializer(calls):
     exp = {rid: M.encode(n) for rid, (_, n) in M.accepted(rows).items()}
     assert got == exp
     assert all(m.isascii() for m in got.values())
+
+
+def test_each_required_path_absent_or_null(spark):
+    """Every one of the 22 paths removed, set to null, and its parent set to null."""
+    rows, rid = [], 100
+    for path in M.REQUIRED:
+        key = path.replace(".", "__")
+        rows.append((rid, 200, body(profile(**{key: ...}))))
+        rows.append((rid + 1, 200, body(profile(**{key: None}))))
+        if "." in path:
+            parent = path.rsplit(".", 1)[0].replace(".", "__")
+            rows.append((rid + 2, 200, body(profile(**{parent: None}))))
+        rid += 3
+    df = landed(spark, rows)
+    got = {r.request_id: r.reason for r in responses.annotate(df).collect()}
+    for r in as_dicts(df):
+        assert got[r["request_id"]] == M.reason(r), r["body"][:200]
+    dates = {"dob.date", "registered.date"}
+    for i, path in enumerate(M.REQUIRED):
+        assert got[100 + 3 * i] == "format_error"
+        assert got[101 + 3 * i] == ("format_error" if path in dates else "accepted")
