@@ -91,6 +91,14 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return topic.approx_distinct_users(_records(spark, folder))
 
 
+def daily_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: producer call outcomes and consumer key-check outcomes, with counts."""
+    from streamkeep.operators.responses import call_reasons
+
+    calls = call_reasons(read_table(spark, folder, "api_responses"))
+    return topic.daily_outcomes(calls, _records(spark, folder))
+
+
 def lookup_by_id(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """The stored row of the user ``key``, or no row."""
     return keys.lookup_by_id(_users(spark, folder), key)

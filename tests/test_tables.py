@@ -251,3 +251,18 @@ def test_merge_equals_brute_force(spark, folder):
         else:
             same = all(stored[k][f] == incoming[k][f] for f in fields)
             assert row["action"] == ("unchanged" if same else "updated")
+
+
+def test_daily_outcomes_equal_brute_force(spark, folder, landed):
+    exp = Counter()
+    for c in M.standing(landed):
+        exp[(c["fetched_at"].replace(tzinfo=None).date(), "producer", M.reason(c))] += 1
+    recs = {}
+    for r in spark.read.parquet(f"{folder}/topic_records.parquet").collect():
+        if r.topic == "users_created":
+            recs[(r.partition, r.offset)] = r
+    got_keys = {(r.partition, r.offset): r.reason for r in topic.invalid_key_rows(spark, folder).collect()}
+    for k, r in recs.items():
+        exp[(r.timestamp.replace(tzinfo=None).date(), "consumer", got_keys.get(k, "stored"))] += 1
+    got = {(r.day, r.side, r.reason): r.n for r in topic.daily_outcomes(spark, folder).collect()}
+    assert got == dict(exp)
