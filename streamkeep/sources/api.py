@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-API_URL = "https://randomuser.me/api/"
 TIMEOUT_S = 10
 
 LANDED_SCHEMA = (
@@ -41,7 +40,7 @@ def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
         raise
 
 
-def _fetch_batches(transport: Callable, timeout_s: float, url: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_batches(transport: Callable, timeout_s: float, url: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -64,9 +63,11 @@ def _fetch_batches(transport: Callable, timeout_s: float, url: str) -> Callable[
 
 
 def fetch_responses(requests: DataFrame, transport: Callable | None = None, timeout_s: float = TIMEOUT_S,
-                    url: str = API_URL) -> DataFrame:
+                    url: str | None = None) -> DataFrame:
     """One landed row per request row (``request_id``, ``run_id`` and optionally ``url``).
 
+    ``url`` is the profile API's address for requests without their own.
+
     ``transport(url, timeout_s, request_row)`` returns ``(status, body)``,
     raises ``TimeoutError`` on a timeout and any other exception on a failed
     connection. The default transport is a plain HTTP GET. The batch function

@@ -119,7 +119,7 @@ def test_normalize_profile_matches_model(calls):
         assert {k: v for k, v in got[rid].items() if k != "request_id"} == n
 
 
-def test_reference_field_mapping(calls):
+def test_field_mapping_of_sample_profile(calls):
     df, _ = calls
     n = {r.request_id: r for r in profiles.normalize_profile(df).collect()}[1]
     assert (n.id, n.first_name, n.last_name, n.gender) == ("3f1c2d4e-5a6b-4c7d-8e9f-0a1b2c3d4e5f", "Ada", "Quill", "female")
