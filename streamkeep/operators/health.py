@@ -50,7 +50,7 @@ class Range:
         """Distinct samples of ``metrics`` with ``ts`` in ``(start - lookback, now]``."""
         rows = samples.where(F.col("metric").isin(metrics))
         if self.empty:
-            return rows.limit(0)
+            return rows.where(F.lit(False))
         rows = rows.where((F.col("ts") > F.timestamp_micros(F.lit(self._lo)))
                           & (F.col("ts") <= F.timestamp_micros(F.lit(self._hi))))
         return rows.dropDuplicates(SAMPLE_KEY)

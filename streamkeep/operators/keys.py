@@ -90,7 +90,7 @@ def lookup_by_id(users: DataFrame, key: str | None) -> DataFrame:
     import re
 
     if key is None or re.match(UUID_PATTERN.replace(r"\A", "^").replace(r"\z", r"\Z"), key) is None:
-        return users.limit(0)
+        return users.where(F.lit(False))
     return users.where(F.col("id") == key.lower())
 
 
