@@ -56,7 +56,8 @@ def annotate(responses: DataFrame) -> DataFrame:
 
     ``status_ok``, ``body_ok`` (the body is exactly one JSON value), ``_w``
     (the parse of the body, in which the first result sits at path
-    :data:`FIRST`) and ``reason``, the first failing step: 'fetch_error',
+    :data:`FIRST`), ``has_first`` (results is an array whose first element
+    is not JSON null) and ``reason``, the first failing step: 'fetch_error',
     'empty_results', 'format_error' or 'accepted'. The body is parsed once and
     every later check navigates that one parse by path, so no part of a
     document is copied.
@@ -71,9 +72,10 @@ def annotate(responses: DataFrame) -> DataFrame:
         f"ELSE coalesce(try_variant_get(_w, '{FIRST}', 'variant') IS NOT NULL "
         f"AND NOT is_variant_null(try_variant_get(_w, '{FIRST}', 'variant')), false) END"
     )
+    df = df.withColumn("has_first", F.expr(f"coalesce(body_ok, false) AND {has_first}"))
     reason = (
         "CASE WHEN NOT status_ok OR NOT body_ok THEN 'fetch_error' "
-        f"WHEN NOT ({has_first}) THEN 'empty_results' "
+        "WHEN NOT has_first THEN 'empty_results' "
         f"WHEN NOT coalesce({_complete_sql('_w', FIRST)}, false) THEN 'format_error' "
         "ELSE 'accepted' END"
     )
@@ -118,13 +120,13 @@ def parse_envelope(responses: DataFrame) -> DataFrame:
 def filter_has_results(responses: DataFrame) -> DataFrame:
     """Parsed calls whose ``results`` is a non-empty array starting with a non-null element."""
     calls = standing(envelope(annotate(responses)).select(
-        "request_id", "landed_at", "n_results", F.col("reason").isin("format_error", "accepted").alias("_has")))
+        "request_id", "landed_at", "n_results", F.col("has_first").alias("_has")))
     return calls.where("_has").select("request_id", "n_results")
 
 
 def first_result(responses: DataFrame) -> DataFrame:
     """The first profile of each call with results, as JSON text."""
-    first = F.expr(f"CASE WHEN reason IN ('format_error', 'accepted') THEN to_json(try_variant_get(_w, '{FIRST}', 'variant')) END")
+    first = F.expr(f"CASE WHEN has_first THEN to_json(try_variant_get(_w, '{FIRST}', 'variant')) END")
     calls = standing(annotate(responses).select("request_id", "landed_at", first.alias("profile")))
     return calls.where(F.col("profile").isNotNull()).select("request_id", "profile")
 

@@ -71,3 +71,9 @@ def test_quarantine_shuffles_only_bad_records(spark, folder):
     plan = physical(quarantine_reasons(records))
     below_shuffle = plan.split("Exchange hashpartitioning")[1]
     assert "Filter" in below_shuffle and "THEN null_value" in below_shuffle
+
+
+def test_queries_before_the_completeness_step_skip_it(spark, folder):
+    for job in (ingest.first_result, ingest.filter_has_results, ingest.parse_envelope):
+        assert "login.uuid" not in physical(job(spark, folder))
+    assert "login.uuid" in physical(ingest.reject_counts(spark, folder))
