@@ -14,13 +14,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_glob(path: str) -> str:
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop file status of ``path`` on its own file system (local, HDFS, object store), or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    return _file_status(spark, path) is not None
+
+
+def stream_glob(path: str, spark: SparkSession | None = None) -> str:
     """A path a file stream source accepts for ``path``.
 
     A streaming file source needs a folder or a glob; a single file becomes a
-    glob that matches only itself.
+    glob that matches only itself. With a session, the path is looked up on
+    its own file system; without one, on the local one.
     """
-    if os.path.isdir(path) or any(ch in path for ch in "*?[{"):
+    if any(ch in path for ch in "*?[{"):
+        return path
+    if spark is not None:
+        status = _file_status(spark, path)
+        is_file = status is not None and status.isFile()
+    else:
+        is_file = os.path.isfile(path)
+    if not is_file:
         return path
-    head, tail = os.path.split(path)
-    return os.path.join(head, tail[:-1] + "[" + tail[-1] + "]")
+    head, tail = path.rstrip("/").rsplit("/", 1)
+    return f"{head}/{tail[:-1]}[{tail[-1]}]"

@@ -77,7 +77,7 @@ def stream_responses(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_glob(path))
+    return reader.parquet(stream_glob(path, spark))
 
 
 def reason_counter(landed: DataFrame) -> DataFrame:

@@ -57,3 +57,5 @@ def test_stream_glob_matches_one_file(spark, run_dir):
     file = [f for f in os.listdir(os.path.join(run_dir, "dir")) if f.endswith(".parquet")][0]
     glob = stream_glob(os.path.join(run_dir, "dir", file))
     assert glob.endswith("]") and spark.read.parquet(glob).count() == 3
+    assert stream_glob("file://" + os.path.join(run_dir, "dir", file), spark).endswith("]")
+    assert stream_glob(os.path.join(run_dir, "dir"), spark) == os.path.join(run_dir, "dir")
