@@ -22,6 +22,16 @@ def _file_status(spark: SparkSession, path: str):
     return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` on its file system; empty when it is absent."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     return _file_status(spark, path) is not None

@@ -162,3 +162,22 @@ def test_consumer_creates_namespace_and_table_if_absent(spark, run_dir):
     consumer.ensure_table(spark, os.path.join(root, "history"))
     cols = [c.name for c in spark.catalog.listColumns(name)]
     assert cols[:2] == ["id", "first_name"] and {"timestamp", "partition", "offset", "batch_id"} <= set(cols)
+
+
+def test_compacted_reads_equal_full_history(spark, run_dir):
+    parts = topic_parts(spark)
+    landing, root = os.path.join(run_dir, "landing"), os.path.join(run_dir, "table")
+    land(parts[0], landing)
+    land(parts[1], landing)
+    consumer.run_consumer(spark, landing, root, max_files_per_trigger=1)
+    before = {r.id: tuple(r)[:13] for r in consumer.current_users(spark, root).collect()}
+    assert {r.id: tuple(r)[:13] for r in consumer.compact(spark, root).collect()} == before
+    assert any(n.startswith("upto=") for n in os.listdir(os.path.join(root, "current")))
+    land(parts[2], landing)
+    consumer.run_consumer(spark, landing, root, max_files_per_trigger=1)
+    after = {r.id: tuple(r)[:13] for r in consumer.current_users(spark, root).collect()}
+    exp = batch_latest(spark, parts)
+    assert after == {k: tuple(v)[:13] for k, v in exp.items()}
+    assert {r.id: tuple(r)[:13] for r in consumer.compact(spark, root).collect()} == after
+    assert {r.id: tuple(r)[:13] for r in consumer.compact(spark, root).collect()} == after  # nothing new
+    assert len([n for n in os.listdir(os.path.join(root, "current")) if n.startswith("upto=")]) == 2
