@@ -47,6 +47,8 @@ def test_append_keeps_earlier_records(spark, run_dir):
     assert min(r.offset for r in b) > max(r.offset for r in a)
     assert sorted(bytes(r.value).decode() for r in b) == ["m1", "m1", "new"]
     assert all(r.key is None and r.timestampType == 0 for r in everything)
+    markers = sorted(n for n in os.listdir(os.path.join(topic, "_offsets")) if not n.startswith("."))
+    assert len(markers) == 2 and int(markers[0].split("-")[0]) == 0
 
 
 def test_stream_glob_matches_one_file(spark, run_dir):
