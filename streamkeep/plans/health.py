@@ -82,11 +82,16 @@ SELECT value, CASE WHEN value IS NULL THEN 'no_data' WHEN value >= 1 THEN 'green
 FROM ({LAST_NOT_NULL_SQL})
 """
 SERIES_LABEL_SQL = "SELECT DISTINCT job, instance, job || ' (' || instance || ')' AS label FROM metric_samples"
-METRIC_RANGE_SELECT_UP_SQL = f"""
+def metric_range_select_sql(metric: str) -> str:
+    """Reference SQL of :func:`metric_range_select` for one metric."""
+    return f"""
 WITH {_RANGE_CTE}
 SELECT DISTINCT metric, job, instance, ts, value FROM metric_samples, bounds
-WHERE metric = 'up' AND epoch_us(ts) > now_us - 2100000000 AND epoch_us(ts) <= now_us
+WHERE metric = '{metric}' AND epoch_us(ts) > now_us - 2100000000 AND epoch_us(ts) <= now_us
 """
+
+
+METRIC_RANGE_SELECT_UP_SQL = metric_range_select_sql("up")
 DASHBOARD_REFRESH_SQL = f"""
 SELECT 'targets_up' AS panel, CAST(NULL AS VARCHAR) AS series, step, value, status
 FROM ({LAST_NOT_NULL_SQL}) l,

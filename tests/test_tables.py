@@ -266,3 +266,9 @@ def test_daily_outcomes_equal_brute_force(spark, folder, landed):
         exp[(r.timestamp.replace(tzinfo=None).date(), "consumer", got_keys.get(k, "stored"))] += 1
     got = {(r.day, r.side, r.reason): r.n for r in topic.daily_outcomes(spark, folder).collect()}
     assert got == dict(exp)
+
+
+@pytest.mark.parametrize("metric", ["scrape_duration_seconds", "scrape_samples_scraped", "no_such_metric"])
+def test_metric_range_select_other_metrics(spark, folder, duck, metric):
+    got = health.metric_range_select(spark, folder, metric).collect()
+    assert rows_of(got) == rows_of(duck.execute(health.metric_range_select_sql(metric)).fetchall())
