@@ -5,13 +5,16 @@ Every function takes ``(spark, folder)`` and covers all rows and whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamkeep.llm import exact_dedup, sharding, simhash, token_counts
+from streamkeep.llm import exact_dedup, line_dedup, personal_data, quality, sharding, simhash, token_counts
 from streamkeep.llm.vocabulary import tokenizer_file
 from streamkeep.sources.tables import read_table
 
 REGIONS, RACKS, SHARDS_PER_RACK = 4, 2, 5
+#: Documents with a lower quality score are rejected.
+GOOD_QUALITY = 0.3
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +36,32 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near duplicates."""
     return simhash.find_near_copies(read_table(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def _for_training() -> Column:
+    """True for the four fifths of documents whose labels may be learned from; the rest is held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
+
+
+def quality_machine(spark: SparkSession, folder: str, documents: DataFrame) -> quality.FactorisationMachine:
+    """The quality classifier, fitted to ``documents`` and the labels of the folder that are not held out."""
+    labelled = read_table(spark, folder, "labels").where(_for_training())
+    return quality.train(documents, labelled.select("doc_id", F.col("quality").alias("label")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether it is good enough to keep."""
+    documents = read_table(spark, folder, "documents")
+    scored = quality.score(documents, quality_machine(spark, folder, documents))
+    return scored.select("doc_id", F.coalesce(~_for_training(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that repeat runs of ten words or more from an earlier place."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
