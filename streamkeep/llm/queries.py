@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeep.llm import exact_dedup, line_dedup, personal_data, quality, sharding, simhash, token_counts
+from streamkeep.llm import exact_dedup, line_dedup, personal_data, quality, sharding, simhash, token_counts, token_files
 from streamkeep.llm.vocabulary import tokenizer_file
+from streamkeep.session import new_run_folder
 from streamkeep.sources.tables import read_table
 
 REGIONS, RACKS, SHARDS_PER_RACK = 4, 2, 5
 #: Documents with a lower quality score are rejected.
 GOOD_QUALITY = 0.3
+#: Token id that ends a document.
+END_ID = 2
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +68,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that repeat runs of ten words or more from an earlier place."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Write ``documents`` as compressed token ids, read them back, and return each document's place and checksum."""
+    path = new_run_folder(spark, "tokens")
+    token_files.write_tokens(documents, path, tokenizer_file(), END_ID)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document in files of compressed token ids."""
+    return token_digests(spark, read_table(spark, folder, "documents"))

@@ -7,10 +7,10 @@ words in turn, so a word's tokens can be looked up instead of being encoded agai
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: Longer words are encoded each time and never kept.
 LONGEST_KEPT_WORD = 64
 
@@ -34,34 +34,70 @@ def load_tokenizer(path: str):
 class WordCache(dict):
     """Maps a word (UTF-8 bytes) to a value, computing and keeping values that are missing.
 
-    ``frequent`` are entries that always stay. The others go when there are ``most`` of them,
-    which bounds a worker's memory.
+    ``frequent`` are entries that always stay. Of the others, a new generation starts after each ``most``
+    words; words used again move to it, and the generation before the last is dropped. That bounds a worker's memory.
     """
 
-    def __init__(self, compute, frequent: dict | None = None, most: int = 200_000):
+    def __init__(self, compute, frequent: dict | None = None, most: int = 250_000):
         super().__init__(frequent or {})
         self.compute, self.frequent, self.most = compute, frequent or {}, most + len(self)
+        self.older: dict = {}
 
     def __missing__(self, word: bytes):
-        value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= LONGEST_KEPT_WORD:
             if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
                 self.update(self.frequent)
             self[word] = value
         return value
 
 
+#: Letters that lower-casing and composition treat one by one.
+LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+#: Byte-level vocabularies write each byte as a character: printable ones of Latin-1 as themselves, the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+@lru_cache(maxsize=4)
+def word_encoder(path: str):
+    """Function from a word to the list of its token ids.
+
+    The tokenizer's merges alone are much faster than its whole encoder, and enough for words of Latin letters if the tokenizer
+    lower-cases and has a byte-level vocabulary. Whether it does is tried on a few words first.
+    """
+    tokenizer = load_tokenizer(path)
+    merge = tokenizer.model.tokenize
+
+    def encode(word: bytes) -> list[int]:
+        return tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+
+    marks = {"": [], ".": encode(b"."), ",": encode(b",")}
+
+    def encode_latin(word: bytes) -> list[int]:
+        parts = LATIN_WORD.fullmatch(word.decode("utf-8", "replace"))
+        if parts is None:
+            return encode(word)
+        letters = parts[1].lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [t.id for t in merge(letters)] + marks[parts[2]]
+
+    tried = ["Word", "naïve.", "Straße,", "ÉTÉ", "à", "Öfter,", "ÿ", "í."]
+    return encode_latin if all(encode_latin(w.encode()) == encode(w.encode()) for w in tried) else encode
+
+
 def word_token_count(path: str):
     """Function from a word to the number of its tokens."""
-    encode = load_tokenizer(path).encode
-    return lambda word: len(encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+    encode = word_encoder(path)
+    return lambda word: len(encode(word))
 
 
 def word_token_ids(path: str):
-    """Function from a word to its token ids, as little-endian unsigned 16-bit integers."""
-    tokenizer = load_tokenizer(path)
-    if tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16:
+    """Function from a word to its token ids, as unsigned 16-bit integers in the machine's byte order."""
+    encode = word_encoder(path)
+    if load_tokenizer(path).get_vocab_size(with_added_tokens=True) > 1 << 16:
         raise ValueError("token ids need more than 16 bits")
-    return lambda word: np.array(
-        tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u2").tobytes()
+    return lambda word: array("H", encode(word)).tobytes()
