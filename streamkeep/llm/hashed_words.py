@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from zlib import crc32
 
 import numpy as np
 
 from streamkeep.llm.vocabulary import WordCache
 
+NOT_A_LETTER = re.compile(r"[\W_]+")
+
 
 def pieces(batch, text: int, most_bytes: int = 8 << 20):
     """Slices of an Arrow batch whose texts (column ``text``) have about ``most_bytes`` at most, or one row."""
@@ -25,6 +28,12 @@ def word_hasher(buckets: int) -> WordCache:
     return WordCache(lambda word: crc32(word.decode("utf-8", "replace").lower().encode()) % buckets)
 
 
+def letters_bucket(word: bytes, buckets: int) -> int:
+    """Bucket of a word's letters and digits, letter case aside; -1 if it has none."""
+    letters = NOT_A_LETTER.sub("", word.decode("utf-8", "replace").lower())
+    return crc32(letters.encode()) % buckets if letters else -1
+
+
 def flat_words(texts: list[bytes], lookup) -> tuple[np.ndarray, np.ndarray]:
     """Values of all words of ``texts`` in turn, and the position at which each text begins (and the end)."""
     parts = [np.fromiter(map(lookup, words), np.int64, len(words)) for words in (t.split() for t in texts)]

@@ -8,11 +8,13 @@ time linear in the number of features: they are half of the squared sum less the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeep.llm.hashed_words import counted, flat_words, pieces, word_hasher
@@ -150,23 +152,23 @@ def train(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str =
     return fit(np.repeat(np.arange(len(labels)), sizes), join("features"), join("values").astype(float), labels, size)
 
 
-def score(docs: DataFrame, machine: FactorisationMachine, key: str = "doc_id", text: str = "text",
-          metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
-    """``key`` and ``score``, the probability of label 1, of every row of ``docs``.
+def quality_score(machine: FactorisationMachine, text: str = "text", metadata: tuple[str, ...] = ("n_chars",)) -> Column:
+    """Column with the probability of label 1 for the row's ``text`` and ``metadata``.
 
     A null text counts as empty, and empty texts get a score from their statistics and metadata. Null metadata are a
-    range of their own. Repeated rows get the same score. Other columns are ignored.
+    range of their own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = SparkSession.active().sparkContext.broadcast(machine)
 
-    def predict(batches):
+    @F.pandas_udf("double")
+    def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         lookup = word_hasher(WORD_BUCKETS).__getitem__
-        for batch in batches:
-            for part in pieces(batch, 1):
-                found = featurise(part.column(1).to_pylist(), [c.to_pylist() for c in part.columns[2:]], lookup)
-                margins = shared.value.margins(*found, len(part))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(1 / (1 + np.exp(-np.clip(margins, -30, 30))))], ["key", "score"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    return _inputs(docs, key, text, metadata).mapInArrow(predict, f"key {kind}, score double").withColumnRenamed("key", key)
+        for columns in batches:
+            scores = []
+            for part in pieces(pa.RecordBatch.from_pandas(pd.concat(columns, axis=1, keys=map(str, range(len(columns)))),
+                                                          preserve_index=False), 0):
+                found = featurise(part.column(0).to_pylist(), [c.to_pylist() for c in part.columns[1:]], lookup)
+                scores.append(1 / (1 + np.exp(-np.clip(shared.value.margins(*found, len(part)), -30, 30))))
+            yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
+
+    return predict(F.coalesce(F.col(text), F.lit("")).cast("binary"), *[F.col(m).cast("double") for m in metadata])

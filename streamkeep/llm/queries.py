@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeep.llm import exact_dedup, line_dedup, personal_data, quality, sharding, simhash, token_counts, token_files
+from streamkeep.llm import (
+    decontamination, exact_dedup, line_dedup, mixing, personal_data, quality, sharding, simhash, token_counts, token_files)
 from streamkeep.llm.vocabulary import tokenizer_file
 from streamkeep.session import new_run_folder
 from streamkeep.sources.tables import read_table
@@ -18,6 +19,8 @@ REGIONS, RACKS, SHARDS_PER_RACK = 4, 2, 5
 GOOD_QUALITY = 0.3
 #: Token id that ends a document.
 END_ID = 2
+#: Wanted shares of tokens.
+LANGUAGE_MIX = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.15, "toxic": 0.01}
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +58,9 @@ def quality_machine(spark: SparkSession, folder: str, documents: DataFrame) -> q
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, and whether it is good enough to keep."""
     documents = read_table(spark, folder, "documents")
-    scored = quality.score(documents, quality_machine(spark, folder, documents))
-    return scored.select("doc_id", F.coalesce(~_for_training(), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+    score = quality.quality_score(quality_machine(spark, folder, documents))
+    return documents.select("doc_id", F.coalesce(~_for_training(), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +83,32 @@ def token_digests(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Place and checksum of every document in files of compressed token ids."""
     return token_digests(spark, read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    return decontamination.find_leaks(documents, read_table(spark, folder, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, if any."""
+    documents = read_table(spark, folder, "documents")
+    leaks = benchmark_leaks(spark, folder, documents).groupBy(F.col("doc_id").alias("leaked_id")).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = documents.select("doc_id").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left")
+    return found.select("doc_id", F.col("item_ids").isNotNull().alias("contaminated"),
+                        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"))
+
+
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain of each labelled document that is not held out: ``toxic`` or ``civil``."""
+    labels = read_table(spark, folder, "labels").where(_for_training() & F.col("toxic").isNotNull())
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise("civil").alias("domain"))
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to draw every document for set shares of languages and hardly any toxic text."""
+    documents = read_table(spark, folder, "documents")
+    labelled = toxicity_labels(spark, folder).join(documents.select("doc_id", "lang"), "doc_id").select(
+        "doc_id", F.when(F.col("domain") == "toxic", "toxic").otherwise(F.col("lang")).alias("domain"))
+    return mixing.mix(documents, labelled, LANGUAGE_MIX)
