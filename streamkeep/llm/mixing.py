@@ -52,7 +52,7 @@ def train(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "
     """Fit a classifier to the texts of ``docs`` that ``labelled`` (``key``, ``domain``) assigns to one of ``domains``.
 
     At most ``most`` labelled keys are used, chosen by their hash. Nulls and other domains are passed over; of several domains
-    of a key the first by name counts. Without labelled texts all domains are equally likely.
+    of a key the first by name counts. Domains without labelled texts are left out; without any labelled texts all are equally likely.
     """
     sample = (labelled.select(F.col(key).alias("key"), "domain").where(F.col("domain").isin(domains)).dropna()
               .groupBy("key").agg(F.min("domain").alias("domain")).orderBy(F.xxhash64("key"), "key").limit(most))
@@ -70,6 +70,7 @@ def train(docs: DataFrame, labelled: DataFrame, domains: list[str], key: str = "
     found = _inputs(docs, key, text).join(F.broadcast(sample), "key").select("text", "domain").mapInArrow(
         extract, "domain string, words array<int>").toArrow()
     random, count = np.random.default_rng(seed), len(found)
+    domains = sorted(set(found["domain"].to_pylist())) or domains
     biases, weights = np.zeros(len(domains)), np.zeros((BUCKETS, len(domains)))
     if not count:
         return DomainClassifier(domains, biases, weights)
@@ -116,7 +117,8 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
     size = len(targets)
     share, p = np.array(targets) / sum(targets), [F.col(f"p{i}") for i in range(size)]
     rate: Column = F.lit(1.0)
-    for _ in range(steps):
+    best, least = rate, np.inf
+    for _ in range(steps + 1):
         drawn = rate * F.col("n_tokens")
         moves = F.when(rate > 0, F.col("n_tokens")).otherwise(0)
         sums = members.agg(*[F.sum(drawn * x).alias(f"s{i}") for i, x in enumerate(p)],
@@ -125,16 +127,19 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
         if total is None:
             total = have.sum()
         error = have - share * total
+        if (error ** 2).sum() >= least:  # the targets are out of reach from here
+            break
+        best, least = rate, (error ** 2).sum()
         if np.abs(error).max() <= tolerance * max(total, 1.0):
             break
         curvature = np.array([[sums[f"h{i}_{j}"] or 0.0 for j in range(size)] for i in range(size)])
         # Domains that the documents hardly tell apart cannot be steered on their own, so such directions stay as they are.
         scale = np.sqrt(np.diag(curvature)) + 1e-9
-        move = np.linalg.pinv(curvature / np.outer(scale, scale), 0.05, hermitian=True) @ (error / scale) / scale
+        move = np.linalg.pinv(curvature / np.outer(scale, scale), 0.2, hermitian=True) @ (error / scale) / scale
         if np.abs(move).max() < 1e-6:
             break
         rate = F.greatest(F.lit(0.0), rate - sum(float(m) * x for m, x in zip(move, p)))
-    return rate
+    return best
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id", text: str = "text",
@@ -147,8 +152,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: st
     A null text counts as empty; texts without words get the domains' general probabilities; repeated rows get the same rate; other columns are ignored;
     an empty table gives no rows.
     """
-    domains = sorted(targets)
-    members = store(memberships(docs, train(docs, labelled, domains, key, text), key, text), "memberships")
+    classifier = train(docs, labelled, sorted(targets), key, text)
+    domains = classifier.domains
+    members = store(memberships(docs, classifier, key, text), "memberships")
     rate = fit_rates(members, [targets[d] for d in domains])
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit("draw")), 11) * F.lit(2.0 ** -53)
     named = F.create_map(*[x for i, d in enumerate(domains) for x in (F.lit(d), F.col(f"p{i}"))])
