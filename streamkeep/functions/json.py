@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 # two-element array ending in it only when the text is one complete value.
 _END_MARK = "\u0000streamkeep-end-of-value\u0000"
 
+# Parser options that lift the default limit of 20 million characters per string.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# A variant holds at most 128 MiB, so text from this size on may be valid and still not parse.
+LARGEST_PARSED_BYTES = 120 * 1024 * 1024
+
 
 def wrapped_json(text: Column) -> Column:
     """Parse of ``text`` wrapped as the first element of an array ending in an end marker.
@@ -21,10 +26,14 @@ def wrapped_json(text: Column) -> Column:
     Spark's parser stops after the first value, so a bare parse accepts text
     with junk after it. The wrap parses to a two-element array ending in the
     marker only if the text is one whole value; :func:`strict_value` checks
-    that. Keep the two steps in separate projections so the parse runs once.
+    that. Text that is too large for a variant raises an error instead of
+    passing for invalid. Keep the two steps in separate projections so the parse runs once.
     """
     marker = _END_MARK.replace("\u0000", "\\u0000")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + marker + '"]')))
+    wrapped = F.concat(F.lit("["), text, F.lit('\n,"' + marker + '"]'))
+    parsed = F.from_json(wrapped, "variant", ANY_LENGTH | {"allowNonNumericNumbers": "false"})
+    too_large = F.raise_error(F.lit("a JSON text is larger than Spark's variant type can hold"))
+    return F.coalesce(parsed, F.when(F.octet_length(text) >= LARGEST_PARSED_BYTES, too_large))
 
 
 def whole_value_sql(wrapped: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamkeep.contract import MESSAGE_FIELDS, MESSAGE_SCHEMA, TOPIC
-from streamkeep.functions.json import json_string_sql
+from streamkeep.functions.json import ANY_LENGTH, json_string_sql
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -66,7 +66,7 @@ def value_as_text(records: DataFrame) -> DataFrame:
 
 def decoded_struct(text: Column) -> Column:
     """Permissive parse of message text against the message schema, with ``_corrupt_record``."""
-    return F.from_json(text, _DECODE_SCHEMA)
+    return F.from_json(text, _DECODE_SCHEMA, ANY_LENGTH)
 
 
 def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

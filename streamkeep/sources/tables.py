@@ -47,7 +47,7 @@ def touch(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, False).close()
+    fs.create(hpath, True).close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamkeep.contract import RESPONSE_SCHEMA
 from streamkeep.operators.messages import RECORD_KEY
-from streamkeep.operators.responses import REASONS, annotate
+from streamkeep.operators.responses import annotate, count_by_reason
 from streamkeep.operators.topic import finish_stats
 from streamkeep.sources.tables import stream_glob
 from streamkeep.sources.topic import stream_topic
@@ -56,7 +56,7 @@ def topic_counter(records: DataFrame) -> DataFrame:
 
 def run_topic_stats(spark: SparkSession, topic_path: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Update the per-partition statistics at ``root`` with everything that has arrived."""
-    agg = topic_counter(stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger))
+    agg = topic_counter(stream_topic(spark, topic_path, topic=None, max_files_per_trigger=max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(Changelog(os.path.join(root, "changes")))
     run(writer, os.path.join(root, "checkpoint"))
 
@@ -81,9 +81,9 @@ def stream_responses(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def reason_counter(landed: DataFrame) -> DataFrame:
-    """Streaming counts of calls by reason; a request id counts once, by the first of its rows to arrive."""
-    first = annotate(landed).select("request_id", "reason").dropDuplicates(["request_id"])
-    return first.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    """Streaming reason of each call, from its earliest-landed row so far, whenever that row arrives."""
+    rows = annotate(landed).select("request_id", F.struct("landed_at", "reason").alias("_row"))
+    return rows.groupBy("request_id").agg(F.min("_row").alias("_row")).select("request_id", F.col("_row.reason").alias("reason"))
 
 
 def run_reject_counts(spark: SparkSession, responses_path: str, root: str, max_files_per_trigger: int | None = None) -> None:
@@ -95,11 +95,7 @@ def run_reject_counts(spark: SparkSession, responses_path: str, root: str, max_f
 
 def reject_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """Current call counters, all four reasons present."""
-    current = latest_rows(spark, os.path.join(root, "changes"), ["reason"])
-    sums = current.agg(*[F.coalesce(F.sum(F.when(F.col("reason") == r, F.col("n"))), F.lit(0)).cast("bigint").alias(r)
-                         for r in REASONS])
-    pairs = ", ".join(f"'{r}', `{r}`" for r in REASONS)
-    return sums.selectExpr(f"stack({len(REASONS)}, {pairs}) as (reason, n)")
+    return count_by_reason(latest_rows(spark, os.path.join(root, "changes"), ["request_id"]))
 
 
 def stream_reject_counts(spark: SparkSession, responses_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Landed calls arrive as files; each micro-batch keeps its accepted calls that
 lie inside their attempt's 120 s window, encodes them and appends them to the
-topic. ``ingest_runs`` is a fixed lookup. Delivery is at least once: a call
-landed twice, or a batch replayed after a restart, may be published again,
-always with the same message, so the distinct published rows do not change.
+topic. ``ingest_runs`` is a fixed lookup. A call counts with the batch that
+first brings it, accepted or not; later landings are passed over. A batch
+replayed after a restart replaces its own output and may reach the topic twice.
 
-Layout under ``root``: ``published/`` (what each batch published, with its
-batch id) and ``checkpoint/``.
+Layout under ``root``: ``published/`` and ``seen/`` (what each batch published
+and which calls it brought, a folder per batch) and ``checkpoint/``.
 """
 
 from __future__ import annotations
@@ -30,13 +30,16 @@ class PublishSink:
         self.runs = runs
         self.topic_path = topic_path
         self.published = os.path.join(root, "published")
+        self.seen = os.path.join(root, "seen")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out = publishable(batch, self.runs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("append").parquet(self.published)
-        this_batch = spark.read.parquet(self.published).where(F.col("batch_id") == batch_id)
-        append_to_topic(this_batch, self.topic_path)
+        own = f"batch_id={batch_id}"
+        batch.select("request_id").distinct().write.mode("overwrite").parquet(os.path.join(self.seen, own))
+        earlier = spark.read.parquet(self.seen).where(F.col("batch_id") < batch_id).select("request_id")
+        new = batch.join(earlier, "request_id", "left_anti")
+        publishable(new, self.runs).write.mode("overwrite").parquet(os.path.join(self.published, own))
+        append_to_topic(spark.read.parquet(os.path.join(self.published, own)), self.topic_path)
 
 
 def run_publisher(spark: SparkSession, responses_path: str, runs: DataFrame, topic_path: str, root: str,

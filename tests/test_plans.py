@@ -40,7 +40,7 @@ def test_standing_call_aggregates_before_the_shuffle(spark, folder):
 
 def test_body_parsed_once(spark, folder):
     plan = physical(ingest.normalize_profile(spark, folder))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_topic_stats_reads_no_values(spark, folder):

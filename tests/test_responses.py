@@ -124,11 +124,11 @@ def test_field_mapping_of_sample_profile(calls):
     n = {r.request_id: r for r in profiles.normalize_profile(df).collect()}[1]
     assert (n.id, n.first_name, n.last_name, n.gender) == ("3f1c2d4e-5a6b-4c7d-8e9f-0a1b2c3d4e5f", "Ada", "Quill", "female")
     assert (n.email, n.username, n.password, n.phone, n.picture, n.nationality) == (
-        "ada.quill@example.com", "bluefox11", "c0ffee", "555-0100", "https://example.org/l.jpg", "US")
-    assert (n.dob, n.registered_date) == ("1990-05-15", "2015-03-10")
-    assert (n.street, n.postcode, n.city, n.tz_offset) == ("42 Main St", "62701", "Springfield", "-6:00")
+        "ada.quill@example.com", "quillwright", "5eaf00d", "555-0100", "https://example.org/l.jpg", "RT")
+    assert (n.dob, n.registered_date) == ("1971-11-02", "2009-08-21")
+    assert (n.street, n.postcode, n.city, n.tz_offset) == ("7 Harbour Lane", "48105", "Norwick", "+3:30")
     odd = {r.request_id: r for r in profiles.normalize_profile(df).collect()}
-    assert odd[25].street == "None Main St" and odd[29].street == "42 None" and odd[28].postcode == "None"
+    assert odd[25].street == "None Harbour Lane" and odd[29].street == "7 None" and odd[28].postcode == "None"
     assert odd[26].postcode == "EC1A 1BB" and odd[27].postcode == "00501" and odd[23].dob == "1990"
     assert odd[24].registered_date == "1990-13-45" and odd[20].email is None
     assert odd[36].id == "3F1C2D4E-5A6B-4C7D-8E9F-0A1B2C3D4E5F"
@@ -137,7 +137,7 @@ def test_field_mapping_of_sample_profile(calls):
 def test_nest_address(calls):
     df, _ = calls
     a = {r.request_id: r.address for r in profiles.nest_address(df).collect()}[1]
-    assert a.coordinates.latitude == "39.7817" and a.timezone.description == "Central Time" and a.postcode == "62701"
+    assert a.coordinates.latitude == "12.3456" and a.timezone.description == "Inland Time" and a.postcode == "48105"
 
 
 def test_encode_message_matches_python_serializer(calls):

@@ -48,7 +48,31 @@ def test_append_keeps_earlier_records(spark, run_dir):
     assert sorted(bytes(r.value).decode() for r in b) == ["m1", "m1", "new"]
     assert all(r.key is None and r.timestampType == 0 for r in everything)
     markers = sorted(n for n in os.listdir(os.path.join(topic, "_offsets")) if not n.startswith("."))
-    assert len(markers) == 2 and int(markers[0].split("-")[0]) == 0
+    assert len(markers) == 4 and markers[1] == "0-open"
+
+
+def test_append_after_an_interrupted_one(spark, run_dir, monkeypatch):
+    """The first append ends after its records are written and before it says so."""
+    from streamkeep.sources import topic as source
+
+    topic, real = os.path.join(run_dir, "topic"), source.touch
+    messages = spark.createDataFrame([("a",), ("b",), ("c",)], "message string")
+
+    def stop_at_the_end(session, path):
+        if not path.endswith("open"):
+            raise RuntimeError("stopped")
+        real(session, path)
+
+    monkeypatch.setattr(source, "touch", stop_at_the_end)
+    try:
+        append_to_topic(messages, topic)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(source, "touch", real)
+    append_to_topic(messages, topic)
+    append_to_topic(messages, topic)
+    rows = read_topic(spark, topic).collect()
+    assert len(rows) == 9 == len({(r.partition, r.offset) for r in rows})
 
 
 def test_stream_glob_matches_one_file(spark, run_dir):

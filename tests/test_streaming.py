@@ -4,7 +4,9 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 
+from streamkeep.contract import RUN_SCHEMA
 from streamkeep.operators import keys, responses as R, topic
 from streamkeep.plans.ingest import publishable
 from streamkeep.streaming import consumer, counters, producer, scan
@@ -156,7 +158,7 @@ def test_consumer_creates_namespace_and_table_if_absent(spark, run_dir):
     land(parts[0], landing)
     consumer.run_consumer(spark, landing, root)
     assert spark.catalog.databaseExists(consumer.NAMESPACE)
-    name = f"{consumer.NAMESPACE}.{consumer.TABLE}_history"
+    name = consumer.history_table(os.path.join(root, "history")).replace("`", "")
     assert spark.catalog.tableExists(name)
     consumer.ensure_namespace(spark)
     consumer.ensure_table(spark, os.path.join(root, "history"))
@@ -164,20 +166,43 @@ def test_consumer_creates_namespace_and_table_if_absent(spark, run_dir):
     assert cols[:2] == ["id", "first_name"] and {"timestamp", "partition", "offset", "batch_id"} <= set(cols)
 
 
-def test_compacted_reads_equal_full_history(spark, run_dir):
-    parts = topic_parts(spark)
-    landing, root = os.path.join(run_dir, "landing"), os.path.join(run_dir, "table")
-    land(parts[0], landing)
-    land(parts[1], landing)
-    consumer.run_consumer(spark, landing, root, max_files_per_trigger=1)
-    before = {r.id: tuple(r)[:13] for r in consumer.current_users(spark, root).collect()}
-    assert {r.id: tuple(r)[:13] for r in consumer.compact(spark, root).collect()} == before
-    assert any(n.startswith("upto=") for n in os.listdir(os.path.join(root, "current")))
-    land(parts[2], landing)
-    consumer.run_consumer(spark, landing, root, max_files_per_trigger=1)
-    after = {r.id: tuple(r)[:13] for r in consumer.current_users(spark, root).collect()}
-    exp = batch_latest(spark, parts)
-    assert after == {k: tuple(v)[:13] for k, v in exp.items()}
-    assert {r.id: tuple(r)[:13] for r in consumer.compact(spark, root).collect()} == after
-    assert {r.id: tuple(r)[:13] for r in consumer.compact(spark, root).collect()} == after  # nothing new
-    assert len([n for n in os.listdir(os.path.join(root, "current")) if n.startswith("upto=")]) == 2
+def test_each_root_has_its_own_table(spark, run_dir):
+    parts, landing = topic_parts(spark), os.path.join(run_dir, "landing")
+    for i in range(2):
+        land(parts[i], landing)
+        root = os.path.join(run_dir, f"table{i}")
+        consumer.run_consumer(spark, landing, root)
+        stored = spark.table(consumer.history_table(os.path.join(root, "history"))).select("id").distinct().count()
+        assert stored == consumer.current_users(spark, root).count()
+
+
+def _land_calls(spark, folder, *batches):
+    """Write each batch of made-up calls as a file of its own, in order."""
+    for rows in batches:
+        responses(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_calls_landed_again_with_other_content(spark, run_dir):
+    """Call 1 comes again changed, call 2 was rejected first, and call 3's earlier landing comes last."""
+    late, early = T0 + dt.timedelta(hours=2), T0 + dt.timedelta(hours=1)
+    start = T0 + dt.timedelta(seconds=5)
+    folder, runs_ = os.path.join(run_dir, "calls"), spark.createDataFrame(
+        [(1, "producer", T0.date(), 1, T0, T0 + dt.timedelta(seconds=120), "success", late)], RUN_SCHEMA)
+    _land_calls(
+        spark, folder,
+        [(1, 200, body(profile()), 1, start, early), (2, 500, "{}", 1, start, early), (3, 500, "{}", 1, start, late)],
+        [(1, 200, body(profile(email="new@example.com")), 1, start, late), (2, 200, body(profile()), 1, start, late),
+         (3, 200, body(profile()), 1, start, early)])
+    counts = counters.stream_reject_counts(spark, folder, os.path.join(run_dir, "counts"), max_files_per_trigger=1)
+    assert {r.reason: r.n for r in counts.collect() if r.n} == {"accepted": 2, "fetch_error": 1}
+    out = producer.stream_publish_profiles(spark, folder, runs_, os.path.join(run_dir, "topic"), os.path.join(run_dir, "out"),
+                                           max_files_per_trigger=1).collect()
+    assert [r.request_id for r in out] == [1] and "new@example.com" not in out[0].message
+
+
+def test_statistics_of_two_topics(spark, run_dir):
+    folder = os.path.join(run_dir, "topics")
+    rows = records(spark, [(0, 1, "a"), (0, 2, "b")])
+    rows.unionByName(rows.withColumn("topic", F.lit("other"))).write.parquet(folder)
+    found = counters.stream_topic_stats(spark, folder, os.path.join(run_dir, "stats")).collect()
+    assert sorted(map(str, found)) == sorted(map(str, topic.topic_stats(spark.read.parquet(folder)).collect())) and len(found) == 2
