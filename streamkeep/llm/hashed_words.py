@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from zlib import crc32
 
 import numpy as np
@@ -10,6 +11,7 @@ import numpy as np
 from streamkeep.llm.vocabulary import WordCache
 
 NOT_A_LETTER = re.compile(r"[\W_]+")
+MARKS = string.punctuation.encode()
 
 
 def pieces(batch, text: int, most_bytes: int = 8 << 20):
@@ -30,6 +32,9 @@ def word_hasher(buckets: int) -> WordCache:
 
 def letters_bucket(word: bytes, buckets: int) -> int:
     """Bucket of a word's letters and digits, letter case aside; -1 if it has none."""
+    inner = word.strip(MARKS)
+    if inner.isalnum():  # only ASCII letters and digits, which need no decoding
+        return crc32(inner.lower()) % buckets
     letters = NOT_A_LETTER.sub("", word.decode("utf-8", "replace").lower())
     return crc32(letters.encode()) % buckets if letters else -1
 
