@@ -10,13 +10,14 @@ where an answer stands.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamkeep.llm.hashed_words import flat_words, letters_bucket, pieces
+from streamkeep.llm.hashed_words import counted, flat_words, letters_bucket, pieces
 from streamkeep.llm.tables import store
 from streamkeep.llm.vocabulary import WordCache
 
@@ -27,6 +28,8 @@ RANK, SPARE = 64, 8
 PASSAGE = 40
 #: Part of an item, at its end, that holds the answer.
 ANSWER = 0.2
+#: Passages of a text that are multiplied at once.
+PASSAGES = 64
 #: Longest stretch of a text that is searched at once, in words.
 STRETCH = 50_000
 
@@ -35,6 +38,21 @@ def _bucket(word: bytes) -> int:
     return letters_bucket(word, BUCKETS)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
+
+
+def _running_sums(rows: np.ndarray, run: int = 32) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... ``rows``: within runs of rows, all runs at once, then over the runs."""
+    sums = np.zeros((-(-(len(rows) + 1) // run) * run, rows.shape[1]), np.float32)
+    sums[1:len(rows) + 1] = rows
+    runs = sums.reshape(-1, run, rows.shape[1])
+    for i in range(1, run):
+        runs[:, i] += runs[:, i - 1]
+    runs[1:] += np.cumsum(runs[:-1, -1], axis=0)[:, None]
+    return sums
+
+
 def _words(texts: list[bytes], lookup) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words of ``texts`` in turn, and where each text begins (and the end)."""
     words, starts = flat_words(texts, lookup)
@@ -49,8 +67,7 @@ def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             for part in pieces(batch, 0):
                 words, starts = _words(part.column(0).to_pylist(), lookup)
-                row = np.repeat(np.arange(len(part)), np.diff(starts))
-                seen += np.bincount(np.unique(row * BUCKETS + words) % BUCKETS, minlength=BUCKETS)
+                seen += np.bincount(counted(words, starts, BUCKETS)[1], minlength=BUCKETS)
                 texts += len(part)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[texts, seen[used]])], ["bucket", "n"])
@@ -74,11 +91,12 @@ def _times_gram(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -
         for batch in batches:
             for text in batch.column(0):
                 words, _ = _words([text.as_py()], lookup)
-                for at in range(0, len(words), PASSAGE):
-                    used, times = np.unique(words[at:at + PASSAGE], return_counts=True)
-                    row = times * weights[used]
-                    row /= np.linalg.norm(row) + 1e-9
-                    out[used] += np.outer(row, row @ directions[used])
+                for at in range(0, len(words), PASSAGE * PASSAGES):
+                    used, column = np.unique(words[at:at + PASSAGE * PASSAGES], return_inverse=True)
+                    rows = np.arange(len(column)) // PASSAGE
+                    times = np.bincount(rows * len(used) + column, minlength=(rows[-1] + 1) * len(used))
+                    passages = _unit(times.reshape(-1, len(used)) * weights[used])
+                    out[used] += passages.T @ (passages @ directions[used])
         used = np.flatnonzero(out.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, out[used].T)],
                                          ["bucket", *(f"d{i}" for i in range(width))])
@@ -113,9 +131,14 @@ class Items:
     words: list[np.ndarray]
     vectors: np.ndarray
 
+    @cached_property
+    def distinct(self) -> list[frozenset]:
+        return [frozenset(w.tolist()) for w in self.words]
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
+    @cached_property
+    def repeats(self) -> list[int]:
+        """How many words of each item repeat an earlier one."""
+        return [len(w) - len(d) for w, d in zip(self.words, self.distinct)]
 
 
 def group_items(ids: list, texts: list[bytes], space: np.ndarray) -> list[Items]:
@@ -147,6 +170,7 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
 
 
 def _confirmed(item: np.ndarray, text: np.ndarray, overlap: float) -> bool:
+    """Whether enough words of ``item``, and of its answer, follow in ``text`` in the same order."""
     answer = item[-max(1, round(len(item) * ANSWER)):]
     return (common_words(item, text) >= overlap * len(item)
             and common_words(answer, text) >= overlap * len(answer))
@@ -154,9 +178,7 @@ def _confirmed(item: np.ndarray, text: np.ndarray, overlap: float) -> bool:
 
 def _search(words, starts, space, groups, cosine, overlap):
     """Pairs (position of the stretch, item id) that are close and confirmed."""
-    sums = np.zeros((len(words) + 1, RANK), np.float32)
-    np.cumsum(space[words], axis=0, out=sums[1:])
-    found = set()
+    sums, found = _running_sums(space[words]), set()
     for items in groups:
         step = items.window // 4
         each = np.maximum(0, -(-(np.diff(starts) - items.window) // step)) + 1
@@ -168,7 +190,9 @@ def _search(words, starts, space, groups, cosine, overlap):
             pair = (int(row[at]), items.ids[item])
             if pair not in found:
                 around = words[max(starts[row[at]], begin[at] - 2 * step):min(starts[row[at] + 1], end[at] + 2 * step)]
-                if _confirmed(items.words[item], around, overlap):
+                # Words in the same order are at least in common, which is quick to see.
+                if (items.repeats[item] + len(items.distinct[item].intersection(around.tolist())) >= overlap * len(items.words[item])
+                        and _confirmed(items.words[item], around, overlap)):
                     found.add(pair)
     return found
 
