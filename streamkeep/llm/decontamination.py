@@ -42,11 +42,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
 
 
-def _running_sums(rows: np.ndarray, run: int = 32) -> np.ndarray:
-    """Sums of the first 0, 1, 2, ... ``rows``: within runs of rows, all runs at once, then over the runs."""
-    sums = np.zeros((-(-(len(rows) + 1) // run) * run, rows.shape[1]), np.float32)
-    sums[1:len(rows) + 1] = rows
-    runs = sums.reshape(-1, run, rows.shape[1])
+def _running_sums(space: np.ndarray, words: np.ndarray, run: int = 32) -> np.ndarray:
+    """Sums of the coordinates of the first 0, 1, 2, ... ``words``: within runs of words, all runs at once, then over the runs."""
+    sums = np.zeros((-(-(len(words) + 1) // run) * run, space.shape[1]), np.float32)
+    np.take(space, words, axis=0, out=sums[1:len(words) + 1], mode="clip")
+    runs = sums.reshape(-1, run, space.shape[1])
     for i in range(1, run):
         runs[:, i] += runs[:, i - 1]
     runs[1:] += np.cumsum(runs[:-1, -1], axis=0)[:, None]
@@ -94,7 +94,7 @@ def _times_gram(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -
                 for at in range(0, len(words), PASSAGE * PASSAGES):
                     used, column = np.unique(words[at:at + PASSAGE * PASSAGES], return_inverse=True)
                     rows = np.arange(len(column)) // PASSAGE
-                    times = np.bincount(rows * len(used) + column, minlength=(rows[-1] + 1) * len(used))
+                    times = np.bincount(rows * len(used) + column, minlength=(rows[-1] + 1) * len(used)).astype(np.float32)
                     passages = _unit(times.reshape(-1, len(used)) * weights[used])
                     out[used] += passages.T @ (passages @ directions[used])
         used = np.flatnonzero(out.any(axis=1))
@@ -178,14 +178,17 @@ def _confirmed(item: np.ndarray, text: np.ndarray, overlap: float) -> bool:
 
 def _search(words, starts, space, groups, cosine, overlap):
     """Pairs (position of the stretch, item id) that are close and confirmed."""
-    sums, found = _running_sums(space[words]), set()
+    sums, found = _running_sums(space, words), set()
     for items in groups:
         step = items.window // 4
         each = np.maximum(0, -(-(np.diff(starts) - items.window) // step)) + 1
         row = np.repeat(np.arange(len(each)), each)
         begin = starts[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each))
         end = np.minimum(begin + items.window, starts[row + 1])
-        close = _unit(sums[end] - sums[begin]) @ items.vectors.T >= cosine
+        windows = sums.take(end, axis=0)
+        windows -= sums.take(begin, axis=0)
+        lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
+        close = windows @ items.vectors.T >= cosine * lengths[:, None]
         for at, item in zip(*np.nonzero(close)):
             pair = (int(row[at]), items.ids[item])
             if pair not in found:
