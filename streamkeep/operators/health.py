@@ -135,3 +135,38 @@ def dashboard_refresh(samples: DataFrame) -> DataFrame:
     return stat_row.unionByName(series_rows)
 
 
+def target_outages(samples: DataFrame, lookback_s: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Every stretch in which a target was down or gave no data: ``job, instance, state, started_at, ended_at, seconds``.
+
+    A target is up or down as its latest 'up' sample of the last ``lookback_s`` seconds says, and without data if there is
+    none or it is NaN. It is judged from its first sample to the latest sample of any metric; a
+    stretch that lasts until then has no ``ended_at``.
+
+    Samples are first reduced to runs in one state within each day, so a target's whole history is only
+    ordered by its runs.
+    """
+    latest = samples.agg(F.max(micros(F.col("ts")))).first()[0]
+    now, lookback = F.lit(latest).cast("long"), F.lit(lookback_s * MICROS)
+    state = F.when(F.isnan("value"), "no_data").when(F.col("value") >= 1, "up").otherwise("down")
+    points = samples.where(F.col("metric") == "up").select(*SERIES, micros(F.col("ts")).alias("t"), state.alias("state"))
+    points = points.dropDuplicates([*SERIES, "t"]).withColumn("day", F.floor(F.col("t") / F.lit(86_400 * MICROS)))
+
+    within = Window.partitionBy(*SERIES, "day")
+    in_order = within.orderBy("t")
+    points = (points.withColumn("before", F.lag("t").over(in_order)).withColumn("state_before", F.lag("state").over(in_order))
+              .withColumn("last", F.max("t").over(within)))
+    runs = points.where(F.col("before").isNull() | (F.col("state") != F.col("state_before"))
+                        | (F.col("t") - F.col("before") > lookback))
+    runs = runs.withColumn("last", F.coalesce(F.lead("before").over(in_order), "last"))
+
+    history = Window.partitionBy(*SERIES).orderBy("t")
+    silent_from = F.col("last") + lookback
+    run = F.struct("t", "state")
+    silence = F.struct(silent_from.alias("t"), F.lit("no_data").alias("state"))
+    stretches = runs.withColumn("next", F.lead("t").over(history)).select(*SERIES, F.inline(
+        F.when(silent_from < F.coalesce(F.col("next"), now + 1), F.array(run, silence)).otherwise(F.array(run))))
+    changes = stretches.withColumn("state_before", F.lag("state").over(history)).where(
+        ~F.col("state").eqNullSafe(F.col("state_before"))).withColumn("end", F.lead("t").over(history))
+    return changes.where(F.col("state") != "up").select(
+        *SERIES, "state", F.timestamp_micros("t").alias("started_at"), F.timestamp_micros("end").alias("ended_at"),
+        ((F.coalesce("end", now) - F.col("t")) / F.lit(float(MICROS))).alias("seconds"))

@@ -52,6 +52,11 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return health.dashboard_refresh(_samples(spark, folder))
 
 
+def target_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which a target was down or gave no data."""
+    return health.target_outages(_samples(spark, folder))
+
+
 # Reference SQL (DuckDB) for the dashboard jobs, over the table metric_samples.
 # The latest sample at or before each step is found with an as-of join.
 
@@ -101,3 +106,18 @@ SELECT 'target_health', job || ' (' || instance || ')', step, value, CAST(NULL A
 UNION ALL
 SELECT 'scrape_duration', job || ' (' || instance || ')', step, value, CAST(NULL AS VARCHAR) FROM ({SCRAPE_DURATION_SERIES_SQL})
 """
+TARGET_OUTAGES_SQL = """
+WITH latest AS (SELECT max(ts) AS now FROM metric_samples),
+s AS (SELECT DISTINCT job, instance, ts AS t, CASE WHEN CAST(value AS VARCHAR) = 'nan' THEN 'no_data' WHEN value >= 1 THEN 'up' ELSE 'down' END AS state
+      FROM metric_samples WHERE metric = 'up'),
+n AS (SELECT *, lead(t) OVER (PARTITION BY job, instance ORDER BY t) AS next FROM s),
+p AS (SELECT job, instance, t, state FROM n
+      UNION ALL
+      SELECT job, instance, t + INTERVAL 300 SECOND, 'no_data' FROM n, latest
+      WHERE t + INTERVAL 300 SECOND < next OR (next IS NULL AND t + INTERVAL 300 SECOND <= now)),
+c AS (SELECT *, lag(state) OVER (PARTITION BY job, instance ORDER BY t) AS before FROM p),
+d AS (SELECT *, lead(t) OVER (PARTITION BY job, instance ORDER BY t) AS ended FROM c WHERE state IS DISTINCT FROM before)
+SELECT job, instance, state, t AS started_at, ended AS ended_at,
+       (epoch_us(coalesce(ended, now)) - epoch_us(t)) / 1000000.0 AS seconds
+FROM d, latest WHERE state <> 'up'
+"""

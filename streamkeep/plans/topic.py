@@ -71,6 +71,11 @@ def topic_stats(spark: SparkSession, folder: str) -> DataFrame:
     return topic.topic_stats(_records(spark, folder))
 
 
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: how far the stored versions are behind the topic."""
+    return topic.consumer_lag(_records(spark, folder), read_table(spark, folder, "stored_versions"))
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that reached the topic more than once."""
     return topic.duplicate_deliveries(_records(spark, folder))
@@ -145,6 +150,15 @@ SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
 FROM r GROUP BY topic, "partition"
 """
 
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset" FROM topic_records WHERE topic = 'users_created'),
+h AS (SELECT "partition", max("offset") AS stored FROM stored_versions GROUP BY ALL)
+SELECT "partition", max("offset") AS last_offset, stored AS stored_offset,
+       CASE WHEN stored IS NULL THEN max("offset") - min("offset") + 1 ELSE greatest(0, max("offset") - stored) END AS lag,
+       count(*) FILTER (stored IS NULL OR "offset" > stored) AS waiting
+FROM r LEFT JOIN h USING ("partition") GROUP BY "partition", stored
+"""
+
 DUPLICATE_DELIVERIES_SQL = """
 WITH r AS (SELECT value, "partition", "offset", count(*) AS copies FROM topic_records
            WHERE topic = 'users_created' AND value IS NOT NULL AND octet_length(value) > 0 GROUP BY ALL),

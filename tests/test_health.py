@@ -109,3 +109,18 @@ def test_dashboard_refresh_panels(spark, metric_rows):
     exp = {(f"{j} ({i})", s, v) for j, i, s, v in brute_series(metric_rows, "up")}
     assert health_rows == exp
     assert all(r.status is None for r in rows if r.panel != "targets_up")
+
+
+def test_target_outages(spark):
+    def at(seconds):
+        return NOW + dt.timedelta(seconds=seconds)
+
+    rows = [("up", "a", "always", at(300 * k), 1.0) for k in range(6)]
+    rows += [("up", "a", "flaps", at(s), v) for s, v in [(0, 1.0), (15, 0.0), (30, 0.0), (45, 1.0), (1400, 1.0)]]
+    rows += [("up", "a", "stale", at(s), v) for s, v in [(0, 0.0), (60, float("nan")), (1200, 0.0)]]
+    rows += [rows[7], ("other", "b", "no up samples", at(1500), 0.0)]
+    assert {tuple(r) for r in health.target_outages(samples(spark, rows)).collect()} == {
+        ("a", "flaps", "down", at(15), at(45), 30.0), ("a", "flaps", "no_data", at(345), at(1400), 1055.0),
+        ("a", "stale", "down", at(0), at(60), 60.0), ("a", "stale", "no_data", at(60), at(1200), 1140.0),
+        ("a", "stale", "down", at(1200), at(1500), 300.0), ("a", "stale", "no_data", at(1500), None, 0.0)}
+    assert health.target_outages(samples(spark, rows[:0])).count() == 0

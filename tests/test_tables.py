@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from streamkeep.plans import health, ingest, topic
+from streamkeep.plans import health, ingest, topic, users
 
 import model as M
 
@@ -17,6 +17,7 @@ SQL_JOBS = {
     "bounded_ingest": (ingest.bounded_ingest, ingest.BOUNDED_INGEST_SQL),
     "ingest_run_attempts": (ingest.ingest_run_attempts, ingest.INGEST_RUN_ATTEMPTS_SQL),
     "topic_stats": (topic.topic_stats, topic.TOPIC_STATS_SQL),
+    "consumer_lag": (topic.consumer_lag, topic.CONSUMER_LAG_SQL),
     "duplicate_deliveries": (topic.duplicate_deliveries, topic.DUPLICATE_DELIVERIES_SQL),
     "metric_range_select": (health.metric_range_select, health.METRIC_RANGE_SELECT_UP_SQL),
     "target_health_series": (health.target_health_series, health.TARGET_HEALTH_SERIES_SQL),
@@ -25,9 +26,10 @@ SQL_JOBS = {
     "last_not_null": (health.last_not_null, health.LAST_NOT_NULL_SQL),
     "health_status": (health.health_status, health.HEALTH_STATUS_SQL),
     "series_label": (health.series_label, health.SERIES_LABEL_SQL),
+    "target_outages": (health.target_outages, health.TARGET_OUTAGES_SQL),
     "dashboard_refresh": (health.dashboard_refresh, health.DASHBOARD_REFRESH_SQL),
 }
-TABLES = ["api_responses", "ingest_runs", "topic_records", "created_users", "metric_samples"]
+TABLES = ["api_responses", "ingest_runs", "topic_records", "created_users", "metric_samples", "stored_versions"]
 
 
 def norm(v):
@@ -272,3 +274,12 @@ def test_daily_outcomes_equal_brute_force(spark, folder, landed):
 def test_metric_range_select_other_metrics(spark, folder, duck, metric):
     got = health.metric_range_select(spark, folder, metric).collect()
     assert rows_of(got) == rows_of(duck.execute(health.metric_range_select_sql(metric)).fetchall())
+
+
+def test_setting_up_twice_keeps_users(spark, folder, duck):
+    count = duck.execute("SELECT count(*) FROM created_users").fetchone()[0]
+    assert [tuple(r) for r in users.ensure_namespace(spark, folder).orderBy("call").collect()] == [(1, True, 0), (2, False, count)]
+    columns = users.ensure_table(spark, folder).orderBy("position").collect()
+    assert [(c.position, c.data_type) for c in columns] == [*((i, "string") for i in range(1, 14)), (14, "timestamp")]
+    for c in columns:
+        assert c.filled == duck.execute(f"SELECT count({c.column_name}) FROM created_users").fetchone()[0]
