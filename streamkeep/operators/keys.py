@@ -27,8 +27,8 @@ def validate_key(records: DataFrame) -> DataFrame:
     return valid.dropDuplicates(RECORD_KEY)
 
 
-def invalid_keys(decoded: DataFrame) -> DataFrame:
-    """Decoded rows whose id cannot be a key, with ``raw_id`` and ``reason``.
+def key_problem() -> Column:
+    """Why a decoded row without a valid id has none.
 
     'undecodable' when the text is NULL or empty, or the record gave no field
     and is malformed; otherwise 'missing' for a NULL id and 'malformed' for any
@@ -38,12 +38,14 @@ def invalid_keys(decoded: DataFrame) -> DataFrame:
     for f in MESSAGE_FIELDS:
         no_field = no_field & F.col(f).isNull()
     undecodable = (F.col("_text").isNull() | (F.col("_text") == "")) | (no_field & F.col("malformed"))
-    reason = (
-        F.when(undecodable, "undecodable").when(F.col("id").isNull(), "missing").otherwise("malformed")
-    )
+    return F.when(undecodable, "undecodable").when(F.col("id").isNull(), "missing").otherwise("malformed")
+
+
+def invalid_keys(decoded: DataFrame) -> DataFrame:
+    """Decoded rows whose id cannot be a key, with ``raw_id`` and ``reason``."""
     return (
         decoded.where(~is_uuid(F.col("id")))
-        .withColumn("reason", reason)
+        .withColumn("reason", key_problem())
         .withColumnRenamed("id", "raw_id")
     )
 
