@@ -15,8 +15,8 @@ from streamkeep.llm import mixing, quality, queries, simhash
 from streamkeep.llm.tables import store
 from streamkeep.sources.tables import read_table
 
-#: Wanted shares of tokens. Every text has a small probability of being toxic, so the target is not zero.
-CIVIL_MIX = {"civil": 0.99, "toxic": 0.01}
+#: Greatest share of tokens in toxic text. Every text has a small probability of being toxic, so the limit is not zero.
+TOXIC_SHARE = 0.01
 
 
 def _keys(found: DataFrame) -> DataFrame:
@@ -52,12 +52,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents drawn so that hardly any toxic text is left, each as often as its rate says, to the nearest number."""
-    drawn = mixing.mix(docs, queries.toxicity_labels(spark, folder), CIVIL_MIX, spread=0.0)
-    copies = drawn.groupBy(F.col("doc_id").alias("found_id")).agg(F.max("copies").alias("drawn copies")).where("`drawn copies` > 0")
-    return docs.join(copies, _found()).select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(1), "drawn copies")).alias("copy number")).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    """Documents without most of the toxic text, where there is more than its share. All others stay, each once."""
+    drawn = mixing.limit_share(docs, queries.toxicity_labels(spark, folder), ["civil", "toxic"], "toxic", TOXIC_SHARE)
+    return docs.join(_keys(drawn.where("kept")), _found(), "left_semi")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

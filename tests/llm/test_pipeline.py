@@ -40,3 +40,16 @@ def test_stages_take_odd_and_empty_tables(spark, folder):
             assert found.count() <= table.count()
             if name != "token files":
                 assert found.columns == table.columns
+
+
+@pytest.mark.parametrize("toxic", [10, 60, 800])
+def test_toxic_share_is_an_upper_bound(spark, tmp_path, toxic):
+    """Clean documents stay once; toxic ones stay up to a hundredth of the tokens, and never twice."""
+    rng, count = np.random.default_rng(toxic), 2000
+    kinds = [np.array([f"{c}{i}" for i in range(40)]) for c in "ab"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(kinds[i < toxic], 50))) for i in range(count)], "doc_id long, text string")
+    docs.select("doc_id", (F.col("doc_id") < toxic).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [r["doc_id"] for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()]
+    assert sorted(i for i in kept if i >= toxic) == list(range(toxic, count))
+    bad = [i for i in kept if i < toxic]
+    assert len(set(bad)) == len(bad) and (len(bad) == toxic if toxic == 10 else 0 < len(bad) < 0.02 * count)
