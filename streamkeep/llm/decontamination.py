@@ -30,6 +30,8 @@ PASSAGE = 40
 ANSWER = 0.2
 #: Passages of a text that are multiplied at once.
 PASSAGES = 64
+#: Pairs of a window and an item that are compared at once.
+COMPARED = 1 << 22
 #: Longest stretch of a text that is searched at once, in words.
 STRETCH = 50_000
 
@@ -142,13 +144,13 @@ class Items:
 
 
 def group_items(ids: list, texts: list[bytes], space: np.ndarray) -> list[Items]:
-    """Items by window length, which grows by half from 16 words. Items without words are left out."""
+    """Items by window length, which grows by half from one word. Items without words are left out."""
     words, starts = _words(texts, _bucket)
     classes: dict[int, list] = {}
     for item, a, b in zip(ids, starts, starts[1:]):
-        window = 16
+        window = 1
         while window < b - a:
-            window = window * 3 // 2
+            window += max(1, window // 2)
         if b > a:
             classes.setdefault(window, []).append((item, words[a:b]))
     return [Items(window, [i for i, _ in found], [w for _, w in found],
@@ -180,28 +182,34 @@ def _search(words, starts, space, groups, cosine, overlap):
     """Pairs (position of the stretch, item id) that are close and confirmed."""
     sums, found = _running_sums(space, words), set()
     for items in groups:
-        step = items.window // 4
+        step = max(1, items.window // 4)
         each = np.maximum(0, -(-(np.diff(starts) - items.window) // step)) + 1
         row = np.repeat(np.arange(len(each)), each)
         begin = starts[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each))
         end = np.minimum(begin + items.window, starts[row + 1])
-        windows = sums.take(end, axis=0)
-        windows -= sums.take(begin, axis=0)
-        lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
-        close = windows @ items.vectors.T >= cosine * lengths[:, None]
-        for at, item in zip(*np.nonzero(close)):
-            pair = (int(row[at]), items.ids[item])
-            if pair not in found:
-                around = words[max(starts[row[at]], begin[at] - 2 * step):min(starts[row[at] + 1], end[at] + 2 * step)]
+        low, high = np.maximum(begin - 2 * step, starts[row]), np.minimum(end + 2 * step, starts[row + 1])
+        some = max(1, COMPARED // len(items.ids))
+        for first in range(0, len(row), some):
+            windows = sums.take(end[first:first + some], axis=0)
+            windows -= sums.take(begin[first:first + some], axis=0)
+            lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
+            close = windows @ items.vectors.T >= cosine * lengths[:, None]
+            last = -1
+            for at, item in zip(*(x.tolist() for x in np.nonzero(close))):
+                if at != last:
+                    last, text = at, int(row[first + at])
+                    around = words[low[first + at]:high[first + at]]
+                    near = set(around.tolist())
+                pair = (text, items.ids[item])
                 # Words in the same order are at least in common, which is quick to see.
-                if (items.repeats[item] + len(items.distinct[item].intersection(around.tolist())) >= overlap * len(items.words[item])
-                        and _confirmed(items.words[item], around, overlap)):
+                if (items.repeats[item] + len(items.distinct[item] & near) >= overlap * len(items.words[item])
+                        and pair not in found and _confirmed(items.words[item], around, overlap)):
                     found.add(pair)
     return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               item_text: str = "text", cosine: float = 0.55, overlap: float = 0.7, fitted: int = 2_000,
+               item_text: str = "text", cosine: float = 0.4, overlap: float = 0.7, fitted: int = 2_000,
                block: int = 20_000) -> DataFrame:
     """Pairs of ``key`` and ``item`` where a document holds a benchmark item, each once.
 

@@ -131,6 +131,22 @@ def test_leaked_items(spark):
     assert found == {(i, i % 15) for i in range(30)}
 
 
+def test_short_and_rephrased_leaks(spark):
+    """Items of a few words, and longer ones with a quarter of their words replaced before the answer."""
+    rng = np.random.default_rng(7)
+    words = np.array([f"w{i}" for i in range(900)])
+    items = [_prose(rng, words, n) for n in (4, 5, 6, 7) for _ in range(10)] + [_prose(rng, words, 24) for _ in range(40)]
+    planted = list(items[:40])
+    for item in items[40:]:
+        changed = np.array(item.split())
+        changed[rng.permutation(19)[:6]] = rng.choice(words, 6)
+        planted.append(" ".join(changed))
+    texts = [f"{_prose(rng, words, 200)} {t} {_prose(rng, words, 150)}" for t in planted]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {tuple(r) for r in decontamination.find_leaks(_documents(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(80)}
+
+
 def test_mixture_meets_targets(spark):
     rng = np.random.default_rng(6)
     kinds = [np.array([f"{c}{i}" for i in range(40)]) for c in "ab"]
