@@ -1,9 +1,9 @@
 r"""Personal data in texts, by patterns and weakly supervised labelling, in Spark's own functions.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have exact patterns. Secrets (access
-tokens, keys, passwords) have not: most long strings of letters and digits are harmless. So simple labellers vote on
-each such string for or against a secret, or abstain: some by its shape, some by word lists, some by
-what stands before it. Expectation-maximisation estimates how reliable each labeller is from the agreement between
+tokens, keys, passwords) have not: most long strings of letters and digits are harmless, and so are many short ones
+after a word like "key". So simple labellers vote on each such string for or against a secret, or abstain: some by its
+shape, some by word lists, some by what stands before it. Expectation-maximisation estimates how reliable each labeller is from the agreement between
 them over the whole corpus, without any marked examples. A classifier of the spans is then trained on the
 resulting probabilities and decides which strings are secrets.
 """
@@ -24,7 +24,6 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +32,13 @@ CONTEXT = 40
 #: Words that announce a secret, and words that announce a harmless identifier.
 SECRET_WORDS = ("token", "password", "passwd", "secret", "key", "apikey", "api_key", "bearer", "auth", "credential", "pwd")
 HARMLESS_WORDS = ("commit", "sha", "md5", "checksum", "digest", "hash", "version", "build", "isbn", "doi", "uuid", "order")
+#: Strings that may be secrets: long ones with a digit anywhere, and any of four characters or more that a secret word and
+#: ``=`` or ``:`` announce, up to a quote, a comma or the end of the sentence.
+LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+ANNOUNCED = (r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)"
+             rf"(?<=(?i:{'|'.join(SECRET_WORDS)})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
+             r"[^\s\"',;<>]{3,}[^\s\"',;<>.!?)]")
+CANDIDATE = f"{LONG}|{ANNOUNCED}"
 
 
 def _digits(text: Column) -> Column:

@@ -71,6 +71,17 @@ def test_personal_data_spans(spark):
     assert [r["n_secret"] for r in rows[1:]] == [1] * 30 + [0] * 60
 
 
+def test_announced_passwords(spark):
+    """Made-up passwords of usual length or without digits, among made-up tokens and harmless strings."""
+    random.seed(3)
+    tokens = [f'set token = "{random.getrandbits(160):040x}" now' for _ in range(30)]
+    plain = [f"page{i}-of-the-2024-report about things" for i in range(60)]
+    passwords = ["login password=hunter2 works", "pwd: correct-horse.", 'use passwd = "Tr0ub4dor&3" here', "PASSWORD=swordfish, then"]
+    rows = find_personal_data(_documents(spark, [*passwords, *tokens, *plain])).orderBy("doc_id").collect()
+    assert [r["spans"] for r in rows[:4]] == ["secret:15:22", "secret:5:18", "secret:14:25", "secret:9:18"]
+    assert [r["n_secret"] for r in rows[4:]] == [1] * 30 + [0] * 60
+
+
 def test_reliable_labellers_win():
     truth = estimate_truth({(2, 2, 1): 50, (0, 0, 1): 200, (0, 0, 2): 20})
     assert truth[2, 2, 1] > 0.9 and truth[0, 0, 2] < 0.1
