@@ -241,7 +241,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                 for part in pieces(batch.append_column("row", pa.array(range(len(batch)))), 1, 1 << 19):
                     words, starts = _words(part.column(1).to_pylist(), lookup)
                     rows = part.column(2).to_pylist()
-                    if len(words) <= STRETCH * 4:
+                    if len(part) > 1 or len(words) <= STRETCH * 4:
                         found |= {(rows[r], i) for r, i in _search(words, starts, space, groups, cosine, overlap)}
                         continue
                     for at in range(0, len(words), STRETCH):  # a single long text; stretches overlap

@@ -158,6 +158,16 @@ def test_short_and_rephrased_leaks(spark):
     assert found == {(i, i) for i in range(80)}
 
 
+def test_leak_beside_texts_of_single_characters(spark):
+    """A leak belongs to its own text, also where many short words stand in the texts read with it."""
+    rng = np.random.default_rng(9)
+    item = _prose(rng, np.array([f"w{i}" for i in range(900)]), 20)
+    letters = [_prose(rng, np.array(list("abcdefgh")), 110_000) for _ in range(2)]
+    docs = _documents(spark, [letters[0], f"{letters[1]} {item}"]).coalesce(1)
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 5)]
+
+
 def test_mixture_meets_targets(spark):
     rng = np.random.default_rng(6)
     kinds = [np.array([f"{c}{i}" for i in range(40)]) for c in "ab"]
