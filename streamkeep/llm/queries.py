@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeep.llm import (
-    decontamination, exact_dedup, line_dedup, mixing, personal_data, quality, sharding, simhash, token_counts, token_files)
+    decontamination, exact_dedup, line_dedup, main_text, mixing, personal_data, quality, sharding, simhash, token_counts,
+    token_files)
 from streamkeep.llm.vocabulary import tokenizer_file
 from streamkeep.session import new_run_folder
 from streamkeep.sources.tables import read_table
@@ -112,3 +113,9 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     labelled = toxicity_labels(spark, folder).join(documents.select("doc_id", "lang"), "doc_id").select(
         "doc_id", F.when(F.col("domain") == "toxic", "toxic").otherwise(F.col("lang")).alias("domain"))
     return mixing.mix(documents, labelled, LANGUAGE_MIX)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length in code points."""
+    found = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
