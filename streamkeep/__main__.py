@@ -2,24 +2,27 @@
 
     spark-submit --py-files streamkeep.zip streamkeep/__main__.py current_user_profiles /data/pipeline /data/out/current
     python -m streamkeep reject_counts /data/pipeline /data/out/rejects --show
+    python -m streamkeep live /data/pipeline /data/live
 
-The job names are the functions of ``streamkeep.plans`` that take ``(spark, folder)``.
+``live`` runs the producer and the consumer until stopped (see :mod:`streamkeep.streaming.live`). The other job names are the functions of ``streamkeep.plans`` that take ``(spark, folder)``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
-from streamkeep.plans import health, ingest, streams, topic
+from streamkeep.plans import health, ingest, streams, topic, users
+from streamkeep.streaming import live
 
 
 def jobs() -> dict:
     """Every ``(spark, folder)`` job of the plan modules, by name."""
     found = {}
-    for module in (ingest, topic, health, streams):
+    for module in (ingest, topic, health, streams, users):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -31,6 +34,9 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live.main(argv[1:])
     available = jobs()
     parser = argparse.ArgumentParser(prog="streamkeep", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))

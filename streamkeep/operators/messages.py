@@ -49,6 +49,11 @@ def topic_records(records: DataFrame, topic: str = TOPIC) -> DataFrame:
     return records.where(F.col("topic") == topic)
 
 
+def utf8_records(records: DataFrame) -> DataFrame:
+    """Records of the topic whose value is valid UTF-8."""
+    return topic_records(records).where(F.is_valid_utf8(F.col("value").cast("string")))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record ``(topic, partition, offset)``; redelivered copies are dropped."""
     return records.dropDuplicates(RECORD_KEY)

@@ -131,19 +131,23 @@ def first_result(responses: DataFrame) -> DataFrame:
     return calls.where(F.col("profile").isNotNull()).select("request_id", "profile")
 
 
-def accepted_calls(responses: DataFrame, **columns: Column) -> DataFrame:
-    """Standing rows of the accepted calls, with ``columns`` computed on each landed row.
+def judged_calls(responses: DataFrame, **columns: Column) -> DataFrame:
+    """Standing rows of all calls with their ``reason``, and ``columns`` computed on each accepted one.
 
     The columns may navigate ``_w``, the parsed body, whose first result sits
-    at path :data:`FIRST`; they are evaluated only for accepted rows. A call's standing row is chosen among
-    all of its landed rows before the verdict is applied.
+    at path :data:`FIRST`. A call's standing row is chosen among all of its landed rows, whatever their verdict.
     """
     accepted = F.col("reason") == "accepted"
     keep = annotate(responses).select(
-        "request_id", "landed_at", "run_id", "fetched_at", accepted.alias("_accepted"),
+        "request_id", "landed_at", "run_id", "fetched_at", "reason",
         *[F.when(accepted, c).alias(name) for name, c in columns.items()],
     )
-    return standing(keep).where("_accepted").drop("_accepted", "landed_at")
+    return standing(keep).drop("landed_at")
+
+
+def accepted_calls(responses: DataFrame, **columns: Column) -> DataFrame:
+    """Standing rows of the accepted calls, with ``columns`` as in :func:`judged_calls`."""
+    return judged_calls(responses, **columns).where("reason = 'accepted'").drop("reason")
 
 
 def filter_complete_profile(responses: DataFrame) -> DataFrame:

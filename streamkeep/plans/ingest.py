@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeep.contract import VALUE_FIELDS
@@ -10,8 +10,9 @@ from streamkeep.operators import profiles, responses, runs
 from streamkeep.operators.keys import keyed, latest_per_key
 from streamkeep.operators.messages import address_text, encode_messages, encode_message_text, stamp
 from streamkeep.operators.profiles import message_struct, normalized_columns
+from streamkeep.operators.reconcile import lost_profiles
 from streamkeep.session import new_run_folder
-from streamkeep.sources.tables import read_table
+from streamkeep.sources.tables import read_table, staged
 from streamkeep.sources.topic import append_to_topic
 
 
@@ -123,34 +124,65 @@ def ingest_run_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return runs.ingest_run_attempts(_runs(spark, folder))
 
 
-def publishable(landed: DataFrame, attempts: DataFrame) -> DataFrame:
-    """``request_id, run_id, message`` of the accepted calls inside their attempt's window."""
-    flat = responses.accepted_calls(landed, **normalized_columns())
+def timed_messages(landed: DataFrame, attempts: DataFrame, outcomes: Observation | None = None) -> DataFrame:
+    """``request_id, run_id, fetched_at, message`` of the accepted calls inside their attempt's window.
+
+    ``outcomes`` counts all calls inside a window by reason while the result is written.
+    """
+    flat = responses.judged_calls(landed, **normalized_columns())
     placed = runs.with_attempt(flat.where(F.col("run_id").isNotNull()), attempts)
     inside = placed.where(F.col("position") == "in")
-    return inside.select("request_id", "run_id", encode_message_text().alias("message"))
+    if outcomes is not None:
+        inside = inside.observe(outcomes, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in responses.REASONS])
+    return inside.where("reason = 'accepted'").select("request_id", "run_id", "fetched_at", encode_message_text().alias("message"))
+
+
+def publishable(landed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``request_id, run_id, message`` of the accepted calls inside their attempt's window."""
+    return timed_messages(landed, attempts).drop("fetched_at")
 
 
-def produce(landed: DataFrame, attempts: DataFrame, topic_path: str) -> DataFrame:
-    """The scheduled producer: publish each accepted in-window call to the topic folder.
+def stage_messages(landed: DataFrame, attempts: DataFrame, messages_path: str, outcomes_path: str) -> DataFrame:
+    """Write the messages to publish, and how many calls had which outcome, to two folders; the messages read back.
 
-    Returns ``request_id, run_id, message`` of what was published. The result
-    is written once and read back, so the topic append and the returned rows
-    come from the same computation.
+    Calls are parsed once for both. What the folders held before is replaced, so a step that is repeated counts once.
     """
     spark = landed.sparkSession
-    out = publishable(landed, attempts)
-    staged = new_run_folder(spark, "published")
-    out.write.parquet(staged)
-    published = spark.read.parquet(staged)
-    append_to_topic(published, topic_path)
-    return published
+    outcomes = Observation()
+    timed_messages(landed, attempts, outcomes).write.mode("overwrite").parquet(messages_path)
+    counts = spark.createDataFrame([(r, outcomes.get[r]) for r in responses.REASONS], "reason string, n long")
+    counts.coalesce(1).write.mode("overwrite").parquet(outcomes_path)
+    return spark.read.parquet(messages_path)
+
+
+def produce(landed: DataFrame, attempts: DataFrame, root: str) -> DataFrame:
+    """The scheduled producer: publish each accepted in-window call to the topic folder ``root/topic``.
+
+    Returns ``request_id, run_id, message`` of what was published. ``root/outcomes`` holds the number of in-window
+    calls by reason.
+    """
+    published = stage_messages(landed, attempts, f"{root}/published", f"{root}/outcomes")
+    append_to_topic(published, f"{root}/topic")
+    return published.select("request_id", "run_id", "message")
 
 
 def produce_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled producer over the landed calls and attempts; publishes to a new topic folder."""
-    topic = new_run_folder(spark, "topic")
-    return produce(_responses(spark, folder), _runs(spark, folder), topic)
+    return produce(_responses(spark, folder), _runs(spark, folder), new_run_folder(spark, "producer"))
+
+
+def resend_lost(landed: DataFrame, attempts: DataFrame, records: DataFrame, topic_path: str) -> DataFrame:
+    """Append the newest profile of every user who is missing or behind in ``records`` to the topic folder; what was sent."""
+    due = staged(timed_messages(landed, attempts), "due-profiles")
+    lost = staged(lost_profiles(due, records), "lost-profiles")
+    append_to_topic(lost, topic_path)
+    return lost
+
+
+def resend_lost_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose newest profile never reached the topic; each is published again, to a new topic folder."""
+    records = read_table(spark, folder, "topic_records")
+    return resend_lost(_responses(spark, folder), _runs(spark, folder), records, new_run_folder(spark, "topic"))
 
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamkeep.session import new_run_folder, table_path
 from streamkeep.sources.tables import read_table
-from streamkeep.streaming import consumer, counters, producer, scan
+from streamkeep.streaming import archive, consumer, counters, live, producer, scan
 
 
 def topic_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,16 @@ def stream_publish_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return producer.stream_publish_profiles(
         spark, table_path(folder, "api_responses"), read_table(spark, folder, "ingest_runs"),
         f"{root}/topic", root)
+
+
+def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer and consumer side by side until every landed call is dealt with; the resulting user table."""
+    root = new_run_folder(spark, "live")
+    live.start(spark, folder, root, every="1 second").drain()
+    return live.current_users(spark, root)
+
+
+def archive_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the topic by day; what the archive holds per day and partition."""
+    path = archive.run_archive(spark, table_path(folder, "topic_records"), new_run_folder(spark, "archive"))
+    return archive.archived_days(archive.read_archive(spark, path))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamkeep.contract import USER_COLUMNS, VALUE_FIELDS
-from streamkeep.operators import keys, messages, topic
+from streamkeep.operators import keys, messages, reconcile, topic, versions
 from streamkeep.session import new_run_folder
 from streamkeep.sources.tables import read_table
 
@@ -66,6 +66,16 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return keys.latest_messages(_records(spark, folder))
 
 
+def user_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every user on the topic, with the fields that changed."""
+    return versions.user_version_changes(_records(spark, folder))
+
+
+def reconcile_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that were lost or fell behind between the API, the topic and the user table."""
+    return reconcile.reconcile_users(read_table(spark, folder, "api_responses"), _records(spark, folder), _users(spark, folder))
+
+
 def topic_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: records, offsets, gaps, time range and rate."""
     return topic.topic_stats(_records(spark, folder))

@@ -1,8 +1,7 @@
 """Calls to the profile API, run on executors, landed as rows.
 
 ``fetch_responses`` takes a table of requests and calls a transport once per
-row inside ``mapInPandas``, so calls spread over tasks and their concurrency
-is bounded by the partition count. A failed call (timeout, refused
+row inside ``mapInPandas``, so calls spread over tasks, each with a bounded number of open calls. A failed call (timeout, refused
 connection) gives a row with NULL ``status`` and ``body``; the run never stops
 on it. The responses are not replayable, so land them (write them out) before
 anything reads them twice.
@@ -12,11 +11,16 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 TIMEOUT_S = 10
+#: Calls that one task keeps open, and results that it holds before it passes them on.
+CALLS_AT_ONCE = 8
+RESULTS_AT_ONCE = 256
 
 LANDED_SCHEMA = (
     "request_id long, run_id long, fetched_at timestamp, status int, body string, "
@@ -40,30 +44,33 @@ def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
         raise
 
 
-def _fetch_batches(transport: Callable, timeout_s: float, url: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_batches(transport: Callable, timeout_s: float, url: str | None, at_once: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def fetch(row) -> tuple:
+        started = pd.Timestamp.now(tz="UTC")
+        t0 = time.monotonic()
+        try:
+            status, body = transport(getattr(row, "url", url) or url, timeout_s, row)
+            elapsed = int(round((time.monotonic() - t0) * 1000))
+        except TimeoutError:
+            status, body, elapsed = None, None, int(timeout_s * 1000)
+        except Exception:
+            status, body, elapsed = None, None, None
+        return row.request_id, row.run_id, started, status, body, elapsed, pd.Timestamp.now(tz="UTC")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                started = pd.Timestamp.now(tz="UTC")
-                t0 = time.monotonic()
-                try:
-                    status, body = transport(getattr(row, "url", url) or url, timeout_s, row)
-                    elapsed = int(round((time.monotonic() - t0) * 1000))
-                except TimeoutError:
-                    status, body, elapsed = None, None, int(timeout_s * 1000)
-                except Exception:
-                    status, body, elapsed = None, None, None
-                out.append((row.request_id, row.run_id, started, status, body, elapsed, pd.Timestamp.now(tz="UTC")))
-            frame = pd.DataFrame(out, columns=["request_id", "run_id", "fetched_at", "status", "body", "elapsed_ms", "landed_at"])
-            frame["status"] = frame["status"].astype("Int32")
-            frame["elapsed_ms"] = frame["elapsed_ms"].astype("Int32")
-            yield frame
+        with ThreadPoolExecutor(at_once) as pool:
+            requests = (row for batch in batches for row in batch.itertuples(index=False))
+            while part := list(islice(requests, RESULTS_AT_ONCE)):
+                frame = pd.DataFrame(list(pool.map(fetch, part)), columns=[
+                    "request_id", "run_id", "fetched_at", "status", "body", "elapsed_ms", "landed_at"])
+                frame["status"] = frame["status"].astype("Int32")
+                frame["elapsed_ms"] = frame["elapsed_ms"].astype("Int32")
+                yield frame
     return run
 
 
 def fetch_responses(requests: DataFrame, transport: Callable | None = None, timeout_s: float = TIMEOUT_S,
-                    url: str | None = None) -> DataFrame:
+                    url: str | None = None, at_once: int = CALLS_AT_ONCE) -> DataFrame:
     """One landed row per request row (``request_id``, ``run_id`` and optionally ``url``).
 
     ``url`` is the profile API's address for requests without their own.
@@ -72,9 +79,10 @@ def fetch_responses(requests: DataFrame, transport: Callable | None = None, time
     raises ``TimeoutError`` on a timeout and any other exception on a failed
     connection. The default transport is a plain HTTP GET. The batch function
     shipped to executors is a closure over the transport, so executors need
-    only the transport's own imports.
+    only the transport's own imports. Each task keeps up to ``at_once`` calls open, in threads of
+    its own, so the transport must allow that.
     """
     if transport is None:
         def transport(u, t, _row):
             return http_transport(u, t)
-    return requests.mapInPandas(_fetch_batches(transport, timeout_s, url), LANDED_SCHEMA)
+    return requests.mapInPandas(_fetch_batches(transport, timeout_s, url, at_once), LANDED_SCHEMA)

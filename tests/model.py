@@ -116,8 +116,7 @@ def leaf(profile, path):
 
 
 def py_text(profile, path):
-    v = get_path(profile, path)
-    return "None" if v is None else (v if isinstance(v, str) else json_text(v))
+    return str(get_path(profile, path))
 
 
 def normalize(profile):

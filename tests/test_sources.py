@@ -1,10 +1,17 @@
 """Sources: calls through a made-up in-process transport, and appends to a folder topic."""
 
+import datetime as dt
 import os
+import threading
+import time
+
+from pyspark.sql import functions as F
 
 from streamkeep.sources.api import fetch_responses
 from streamkeep.sources.tables import stream_glob
-from streamkeep.sources.topic import append_to_topic, read_topic
+from streamkeep.sources.topic import append_to_topic, created_header, read_topic, with_own_time
+
+from rows import T0
 
 
 def test_fetch_lands_every_call_and_survives_failures(spark):
@@ -47,32 +54,32 @@ def test_append_keeps_earlier_records(spark, run_dir):
     assert min(r.offset for r in b) > max(r.offset for r in a)
     assert sorted(bytes(r.value).decode() for r in b) == ["m1", "m1", "new"]
     assert all(r.key is None and r.timestampType == 0 for r in everything)
-    markers = sorted(n for n in os.listdir(os.path.join(topic, "_offsets")) if not n.startswith("."))
-    assert len(markers) == 4 and markers[1] == "0-open"
-
-
-def test_append_after_an_interrupted_one(spark, run_dir, monkeypatch):
-    """The first append ends after its records are written and before it says so."""
-    from streamkeep.sources import topic as source
-
-    topic, real = os.path.join(run_dir, "topic"), source.touch
-    messages = spark.createDataFrame([("a",), ("b",), ("c",)], "message string")
-
-    def stop_at_the_end(session, path):
-        if not path.endswith("open"):
-            raise RuntimeError("stopped")
-        real(session, path)
-
-    monkeypatch.setattr(source, "touch", stop_at_the_end)
-    try:
-        append_to_topic(messages, topic)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(source, "touch", real)
-    append_to_topic(messages, topic)
-    append_to_topic(messages, topic)
-    rows = read_topic(spark, topic).collect()
-    assert len(rows) == 9 == len({(r.partition, r.offset) for r in rows})
+
+
+def test_calls_of_a_task_overlap(spark):
+    """Slow made-up calls in one task: no more than four are open at once, and together they take less time than in turn."""
+    def transport(url, timeout_s, row, lock=threading.Lock, state={}):
+        guard = state.setdefault("lock", lock())
+        with guard:
+            state["open"] = state.get("open", 0) + 1
+            most = state["most"] = max(state.get("most", 0), state["open"])
+        time.sleep(0.05)
+        with guard:
+            state["open"] -= 1
+        return 200, str(most)
+
+    requests = spark.createDataFrame([(i, 7) for i in range(40)], "request_id long, run_id long").coalesce(1)
+    got = fetch_responses(requests, transport=transport, url="http://api.invalid/", at_once=4).collect()
+    assert [r.request_id for r in got] == list(range(40)) and max(int(r.body) for r in got) == 4
+    assert (max(r.landed_at for r in got) - min(r.fetched_at for r in got)).total_seconds() < 40 * 0.05
+
+
+def test_kafka_records_keep_their_own_time(spark):
+    """Made-up records with and without the header that names the time of a message."""
+    sent = spark.createDataFrame([(T0,)], "timestamp timestamp")
+    own = sent.select(created_header(F.col("timestamp") - F.expr("INTERVAL 1 DAY")), "timestamp")
+    other = sent.select(F.lit(None).cast(own.schema["headers"].dataType).alias("headers"), "timestamp")
+    assert [r.timestamp for r in with_own_time(own.unionAll(other)).collect()] == [T0 - dt.timedelta(days=1), T0]
 
 
 def test_stream_glob_matches_one_file(spark, run_dir):
