@@ -1,10 +1,13 @@
 """Benchmark items that leaked into a corpus, found by latent semantic retrieval.
 
-Documents and items are word vectors weighted by how rare a word is in the corpus (TF-IDF). A randomised singular value
-decomposition, computed over partitions, maps them to a few latent dimensions, in which rephrased
-passages stay close. Windows about as long as an item are compared with it by cosine. Each close
-pair is then checked on the words themselves: most of the item's words must follow in the same order, and so must its end,
-where an answer stands.
+Documents and items are word vectors weighted by how rare a word is in the whole corpus (TF-IDF). A randomised singular value
+decomposition of all passages of the benchmark, computed over partitions, maps them to a few latent dimensions, in which rephrased
+passages stay close. Windows about as long as an item are compared with it by cosine, unless hardly any of their
+weight lies on words of the benchmark. Each close pair is then checked on the words themselves: most of the item's words must
+follow in the same order, and so must its end, where an answer stands.
+
+An item of few and common words, such as "the answer is no", turns up in texts by chance. Items whose words are so common that a corpus
+of this size must be expected to hold them anyway are no evidence of a leak and match nothing.
 """
 
 from __future__ import annotations
@@ -17,82 +20,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamkeep.llm.hashed_words import counted, flat_words, letters_bucket, pieces
+from streamkeep.llm.hashed_words import counted, hashed_words, pieces
 from streamkeep.llm.tables import store
-from streamkeep.llm.vocabulary import WordCache
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 18
 #: Latent dimensions, and how many more random directions the decomposition starts with.
 RANK, SPARE = 64, 8
+#: Dimensions with a smaller share of the greatest squared singular value hold rounding errors or next to nothing.
+LEAST_SQUARE = 1e-3
 #: Words per passage that the decomposition is fitted to.
 PASSAGE = 40
 #: Part of an item, at its end, that holds the answer.
 ANSWER = 0.2
 #: Passages of a text that are multiplied at once.
 PASSAGES = 64
-#: Pairs of a window and an item that are compared at once.
-COMPARED = 1 << 22
+#: Least share of a window's squared weight on words of the benchmark.
+COVERED = 0.15
+#: Windows times words, and pairs of a window and an item, that are compared at once.
+GATHERED, COMPARED = 1 << 15, 1 << 22
+#: Chance finds in the whole corpus that an item may lead one to expect.
+CHANCE = 0.01
 #: Longest stretch of a text that is searched at once, in words.
 STRETCH = 50_000
 
 
-def _bucket(word: bytes) -> int:
-    return letters_bucket(word, BUCKETS)
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
 
 
-def _running_sums(space: np.ndarray, words: np.ndarray, run: int = 32) -> np.ndarray:
-    """Sums of the coordinates of the first 0, 1, 2, ... ``words``: within runs of words, all runs at once, then over the runs."""
-    sums = np.zeros((-(-(len(words) + 1) // run) * run, space.shape[1]), np.float32)
-    np.take(space, words, axis=0, out=sums[1:len(words) + 1], mode="clip")
-    runs = sums.reshape(-1, run, space.shape[1])
-    for i in range(1, run):
-        runs[:, i] += runs[:, i - 1]
-    runs[1:] += np.cumsum(runs[:-1, -1], axis=0)[:, None]
-    return sums
+def _sums(values: np.ndarray) -> np.ndarray:
+    return np.r_[0.0, np.cumsum(values, dtype=np.float64)]
 
 
-def _words(texts: list[bytes], lookup) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words of ``texts`` in turn, and where each text begins (and the end)."""
-    words, starts = flat_words(texts, lookup)
-    real = words >= 0
-    return words[real], np.r_[0, np.cumsum(real)][starts]
+@dataclass(frozen=True)
+class Frequencies:
+    """How common the words of each bucket are in a corpus of ``words`` words.
 
+    ``weights`` is the logarithm of how many texts there are for each one with such a word, ``surprise`` that of how many words
+    there are for each such word.
+    """
 
-def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """Logarithm of the share of texts without a bucket's words, over all of ``docs``."""
-    def count(batches):
-        lookup, seen, texts = WordCache(_bucket).__getitem__, np.zeros(BUCKETS, np.int64), 0
+    words: int
+    weights: np.ndarray
+    surprise: np.ndarray
+
+    @classmethod
+    def of(cls, docs: DataFrame, text: str) -> Frequencies:
+        """Frequencies over all of ``docs``."""
+        def count(batches):
+            seen, times, texts = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64), 0
+            for batch in batches:
+                for part in pieces(batch, 0, 1 << 20):
+                    words, starts = hashed_words(part.column(0).to_pylist(), BUCKETS)
+                    seen += np.bincount(counted(words, starts, BUCKETS)[1], minlength=BUCKETS)
+                    times += np.bincount(words, minlength=BUCKETS)
+                    texts += len(part)
+            used = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[-1, used]), pa.array(np.r_[texts, seen[used]]), pa.array(np.r_[0, times[used]])], ["bucket", "texts", "words"])
+
+        rows = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")).mapInArrow(
+            count, "bucket long, texts long, words long").groupBy("bucket").agg(
+                F.sum("texts").alias("texts"), F.sum("words").alias("words")).toArrow()
+        bucket, texts, words = (rows[c].to_numpy() for c in ("bucket", "texts", "words"))
+        holding, times = np.ones(BUCKETS), np.ones(BUCKETS)
+        holding[bucket[bucket >= 0]] += texts[bucket >= 0]
+        times[bucket[bucket >= 0]] = words[bucket >= 0]
+        total = max(1, int(words.sum()))
+        return cls(total, np.log1p(texts[bucket < 0].sum() / holding).astype(np.float32), np.log(total / times).astype(np.float32))
+
+    def telling(self, words: np.ndarray, overlap: float) -> bool:
+        """Whether ``overlap`` of ``words``, in a row, are too rare to be expected anywhere in the corpus by chance."""
+        return overlap * self.surprise[words].sum() >= np.log(self.words / CHANCE)
+
+
+def vocabulary(texts: DataFrame) -> np.ndarray:
+    """Buckets of all words of ``texts``, in order."""
+    def distinct(batches):
         for batch in batches:
-            for part in pieces(batch, 0):
-                words, starts = _words(part.column(0).to_pylist(), lookup)
-                seen += np.bincount(counted(words, starts, BUCKETS)[1], minlength=BUCKETS)
-                texts += len(part)
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[texts, seen[used]])], ["bucket", "n"])
-
-    rows = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")).mapInArrow(
-        count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    bucket, n = rows["bucket"].to_numpy(), rows["n"].to_numpy()
-    frequency = np.ones(BUCKETS)
-    frequency[bucket[bucket >= 0]] += n[bucket >= 0]
-    return np.log1p(n[bucket < 0].sum() / frequency).astype(np.float32)
-
-
-def _times_gram(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """The product of A'A and ``directions``, where A has the TF-IDF vectors of the passages of ``texts`` as rows."""
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashed_words(batch.column(0).to_pylist(), BUCKETS)[0]))], ["bucket"])
+
+    return np.sort(texts.mapInArrow(distinct, "bucket long").distinct().toArrow()["bucket"].to_numpy())
+
+
+def _times_gram(texts: DataFrame, known: np.ndarray, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The product of A'A and ``directions``, where A has the TF-IDF vectors of the passages of ``texts`` as rows.
+
+    Columns of A are the buckets in ``known``, which have all words of ``texts``.
+    """
     width = directions.shape[1]
-    shared = texts.sparkSession.sparkContext.broadcast((weights, directions.astype(np.float32)))
+    shared = texts.sparkSession.sparkContext.broadcast((known, weights[known], directions.astype(np.float32)))
 
     def multiply(batches):
-        (weights, directions), lookup = shared.value, WordCache(_bucket).__getitem__
-        out = np.zeros((BUCKETS, width), np.float32)
+        known, weights, directions = shared.value
+        out = np.zeros((len(known), width), np.float32)
         for batch in batches:
             for text in batch.column(0):
-                words, _ = _words([text.as_py()], lookup)
+                words = np.searchsorted(known, hashed_words([text.as_py()], BUCKETS)[0])
                 for at in range(0, len(words), PASSAGE * PASSAGES):
                     used, column = np.unique(words[at:at + PASSAGE * PASSAGES], return_inverse=True)
                     rows = np.arange(len(column)) // PASSAGE
@@ -101,27 +125,41 @@ def _times_gram(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -
                     out[used] += passages.T @ (passages @ directions[used])
         used = np.flatnonzero(out.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, out[used].T)],
-                                         ["bucket", *(f"d{i}" for i in range(width))])
+                                         ["row", *(f"d{i}" for i in range(width))])
 
     columns = [f"d{i}" for i in range(width)]
-    rows = texts.mapInArrow(multiply, f"bucket long, {', '.join(f'{c} float' for c in columns)}")
-    total = rows.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
-    out = np.zeros((BUCKETS, width))
-    out[total["bucket"].to_numpy()] = np.stack([total[c].to_numpy() for c in columns], axis=1) if len(total) else 0
+    rows = texts.mapInArrow(multiply, f"row long, {', '.join(f'{c} float' for c in columns)}")
+    total = rows.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+    out = np.zeros((len(known), width))
+    if len(total):
+        out[total["row"].to_numpy()] = np.stack([total[c].to_numpy() for c in columns], axis=1)
     return out
 
 
-def latent_space(texts: DataFrame, weights: np.ndarray, seed: int = 11) -> np.ndarray:
-    """Latent coordinates of each bucket by randomised singular value decomposition of the passages of ``texts``.
-
-    Two passes: one finds the space that random directions are mapped to, one the singular vectors in it.
-    """
-    start = np.random.default_rng(seed).normal(size=(BUCKETS, RANK + SPARE))
-    basis, _ = np.linalg.qr(_times_gram(texts, weights, start))
-    squares, turn = np.linalg.eigh(basis.T @ _times_gram(texts, weights, basis))
-    order = np.argsort(-squares)[:RANK]
-    scale = np.sqrt(np.maximum(squares[order], squares.max() * 1e-6 + 1e-12))
-    return (basis @ turn[:, order] / scale * weights[:, None]).astype(np.float32)
+@dataclass(frozen=True)
+class Space:
+    """Latent coordinates of the words of a benchmark: ``row`` has each bucket's row in ``coordinates``, whose last is zero."""
+
+    row: np.ndarray
+    coordinates: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame, weights: np.ndarray, seed: int = 11) -> Space:
+        """The space of the passages of ``texts``, by randomised singular value decomposition.
+
+        Two passes: one finds the space that random directions are mapped to, one the singular vectors in it.
+        """
+        known = vocabulary(texts)
+        row = np.full(BUCKETS, len(known), np.int32)
+        row[known] = np.arange(len(known))
+        if not len(known):
+            return cls(row, np.zeros((1, 1), np.float32))
+        start = np.random.default_rng(seed).normal(size=(len(known), min(len(known), RANK + SPARE)))
+        basis, _ = np.linalg.qr(_times_gram(texts, known, weights, start))
+        squares, turn = np.linalg.eigh(basis.T @ _times_gram(texts, known, weights, basis))
+        order = [i for i in np.argsort(-squares)[:RANK] if squares[i] > LEAST_SQUARE * squares.max()]
+        coordinates = basis @ turn[:, order] / np.sqrt(squares[order]) * weights[known, None]
+        return cls(row, np.r_[coordinates, np.zeros((1, len(order)))].astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -143,18 +181,18 @@ class Items:
         return [len(w) - len(d) for w, d in zip(self.words, self.distinct)]
 
 
-def group_items(ids: list, texts: list[bytes], space: np.ndarray) -> list[Items]:
-    """Items by window length, which grows by half from one word. Items without words are left out."""
-    words, starts = _words(texts, _bucket)
+def group_items(ids: list, texts: list[bytes], space: Space, known: Frequencies, overlap: float) -> list[Items]:
+    """Items by window length, which grows by half from one word. Items that tell nothing are left out."""
+    words, starts = hashed_words(texts, BUCKETS)
     classes: dict[int, list] = {}
     for item, a, b in zip(ids, starts, starts[1:]):
         window = 1
         while window < b - a:
             window += max(1, window // 2)
-        if b > a:
+        if b > a and known.telling(words[a:b], overlap):
             classes.setdefault(window, []).append((item, words[a:b]))
     return [Items(window, [i for i, _ in found], [w for _, w in found],
-                  _unit(np.stack([space[w].sum(axis=0) for _, w in found]))) for window, found in classes.items()]
+                  _unit(np.stack([space.coordinates[space.row[w]].sum(axis=0) for _, w in found]))) for window, found in classes.items()]
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -178,20 +216,25 @@ def _confirmed(item: np.ndarray, text: np.ndarray, overlap: float) -> bool:
             and common_words(answer, text) >= overlap * len(answer))
 
 
-def _search(words, starts, space, groups, cosine, overlap):
+def _search(words, starts, space, weights, groups, cosine, overlap):
     """Pairs (position of the stretch, item id) that are close and confirmed."""
-    sums, found = _running_sums(space, words), set()
+    found, rows = set(), np.append(space.row[words], len(space.coordinates) - 1)
+    squares = np.square(weights[words])
+    whole, covered = _sums(squares), _sums(squares * (rows[:-1] < len(space.coordinates) - 1))
     for items in groups:
         step = max(1, items.window // 4)
         each = np.maximum(0, -(-(np.diff(starts) - items.window) // step)) + 1
         row = np.repeat(np.arange(len(each)), each)
         begin = starts[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each))
         end = np.minimum(begin + items.window, starts[row + 1])
+        some = np.flatnonzero(covered[end] - covered[begin] > COVERED * (whole[end] - whole[begin]))
+        row, begin, end = row[some], begin[some], end[some]
         low, high = np.maximum(begin - 2 * step, starts[row]), np.minimum(end + 2 * step, starts[row + 1])
-        some = max(1, COMPARED // len(items.ids))
-        for first in range(0, len(row), some):
-            windows = sums.take(end[first:first + some], axis=0)
-            windows -= sums.take(begin[first:first + some], axis=0)
+        most = max(1, min(GATHERED // items.window, COMPARED // len(items.ids)))
+        for first in range(0, len(row), most):
+            places = begin[first:first + most, None] + np.arange(items.window)
+            places[places >= end[first:first + most, None]] = len(words)
+            windows = space.coordinates[rows[places]].sum(axis=1)
             lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
             close = windows @ items.vectors.T >= cosine * lengths[:, None]
             last = -1
@@ -209,44 +252,40 @@ def _search(words, starts, space, groups, cosine, overlap):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               item_text: str = "text", cosine: float = 0.4, overlap: float = 0.7, fitted: int = 2_000,
-               block: int = 20_000) -> DataFrame:
+               item_text: str = "text", cosine: float = 0.4, overlap: float = 0.7, block: int = 20_000) -> DataFrame:
     """Pairs of ``key`` and ``item`` where a document holds a benchmark item, each once.
 
-    The latent space is fitted to the items and the texts of ``fitted`` documents, chosen by the hash of their
-    key; word frequencies and the search cover all documents and whole texts. Items are searched for in blocks of about
-    ``block``, so that what is broadcast stays bounded. Null texts count as empty; texts and items without words match
-    nothing; repeated rows give one pair; other columns are ignored; an empty table gives no pairs.
+    Word frequencies come from all documents, the latent space from all items, and whole texts are searched. Items are searched
+    for in blocks of about ``block``, so that what is broadcast stays bounded. Null texts count as empty; texts and items without
+    words match nothing, and neither do items whose words are too common to tell; repeated rows give one pair; other columns are
+    ignored; an empty table gives no pairs.
     """
     kind, item_kind = docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     inputs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     items = benchmark.select(F.col(item).alias("item"), F.coalesce(F.col(item_text), F.lit("")).cast("binary").alias("text"))
-    weights = inverse_frequencies(docs, text)
-    sample = inputs.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(fitted)
+    known = Frequencies.of(docs, text)
     blocks = -(-items.count() // block) or 1
-    known = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == 0).select("text")
-    fit = store(inputs.join(F.broadcast(sample), "key").select("text").unionByName(known).repartition(12), "passages")
-    space = latent_space(fit, weights)
+    space = Space.of(items.select("text").repartition(12), known.weights)
 
     def pairs(number: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == number).collect()
         shared = docs.sparkSession.sparkContext.broadcast(
-            (space, group_items([r["item"] for r in rows], [bytes(r["text"]) for r in rows], space)))
+            (space, known.weights, group_items([r["item"] for r in rows], [bytes(r["text"]) for r in rows], space, known, overlap)))
 
         def search(batches):
-            (space, groups), lookup = shared.value, WordCache(_bucket).__getitem__
+            space, weights, groups = shared.value
             reach = 2 * max([g.window for g in groups], default=0)
             for batch in batches:
                 keys, found = batch.column(0), set()
                 for part in pieces(batch.append_column("row", pa.array(range(len(batch)))), 1, 1 << 19):
-                    words, starts = _words(part.column(1).to_pylist(), lookup)
+                    words, starts = hashed_words(part.column(1).to_pylist(), BUCKETS)
                     rows = part.column(2).to_pylist()
                     if len(part) > 1 or len(words) <= STRETCH * 4:
-                        found |= {(rows[r], i) for r, i in _search(words, starts, space, groups, cosine, overlap)}
+                        found |= {(rows[r], i) for r, i in _search(words, starts, space, weights, groups, cosine, overlap)}
                         continue
                     for at in range(0, len(words), STRETCH):  # a single long text; stretches overlap
                         some = words[at:at + STRETCH + reach]
-                        found |= {(rows[0], i) for _, i in _search(some, np.array([0, len(some)]), space, groups, cosine, overlap)}
+                        found |= {(rows[0], i) for _, i in _search(some, np.array([0, len(some)]), space, weights, groups, cosine, overlap)}
                 if found:
                     row, ids = zip(*found)
                     yield pa.RecordBatch.from_arrays(

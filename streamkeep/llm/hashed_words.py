@@ -39,6 +39,62 @@ def letters_bucket(word: bytes, buckets: int) -> int:
     return crc32(letters.encode()) % buckets if letters else -1
 
 
+#: What each byte counts as: a letter or digit in lower case, a space for white space, or nothing (zero) for marks.
+PLAIN = np.zeros(256, np.uint8)
+PLAIN[list(b"\t\n\v\f\r ")] = 32
+PLAIN[list((string.digits + string.ascii_lowercase).encode())] = list((string.digits + string.ascii_lowercase).encode())
+PLAIN[list(string.ascii_uppercase.encode())] = list(string.ascii_lowercase.encode())
+PLAIN[128:] = np.arange(128, 256)
+#: Masks for the first 0 to 8 bytes of eight.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Longer words are hashed one by one.
+LONG_WORD = 512
+
+
+def _plain(data: np.ndarray) -> np.ndarray:
+    """``data`` with each byte as in ``PLAIN``, and accented Latin letters in lower case and quotes and dashes gone."""
+    out = PLAIN[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    upper = accented[(data[accented] < 0x9F) & (data[accented] != 0x97)]
+    out[upper] += 0x20
+    for lead, size in ((0xC2, 2), (0xE2, 3)):
+        marks = np.flatnonzero(data[:len(data) - size + 1] == lead)
+        if lead == 0xE2:
+            marks = marks[data[marks + 1] == 0x80]
+        for i in range(size):
+            out[marks + i] = 0
+    return out
+
+
+def hashed_words(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words of ``texts`` in turn, and the position at which each text begins (and the end).
+
+    A word counts by its letters and digits, case aside, and words without any are left out. All words are hashed together,
+    eight bytes of each at a time, so the cost does not depend on how many different words there are.
+    """
+    if not texts:
+        return np.empty(0, np.int64), np.zeros(1, np.int64)
+    plain = _plain(np.frombuffer(b" ".join([*texts, b""]), np.uint8))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    kept = plain != 0
+    ends = np.cumsum(np.add.reduceat(kept, np.r_[0, ends[:-1]], dtype=np.int64))
+    plain = np.r_[plain[kept], np.zeros(8, np.uint8)]
+    inside = np.r_[False, plain[:-8] != 32]
+    begin = np.flatnonzero(inside[1:] > inside[:-1])
+    size = np.flatnonzero(inside[1:] < inside[:-1]) - begin
+    eight = np.ndarray(len(plain) - 7, "<u8", plain, strides=(1,))
+    hashes, left, done = np.zeros(len(begin), np.uint64), np.flatnonzero(size <= LONG_WORD), 0
+    while len(left):
+        part = eight[begin[left] + done] & FIRST_BYTES[np.minimum(size[left] - done, 8)]
+        mixed = (hashes[left] ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        hashes[left] = mixed ^ mixed >> np.uint64(29)
+        done += 8
+        left = left[size[left] > done]
+    for i in np.flatnonzero(size > LONG_WORD):
+        hashes[i] = crc32(plain[begin[i]:begin[i] + size[i]]) << 32
+    return (hashes >> np.uint64(32)).astype(np.int64) % buckets, np.r_[0, np.searchsorted(begin, ends)]
+
+
 def flat_words(texts: list[bytes], lookup) -> tuple[np.ndarray, np.ndarray]:
     """Values of all words of ``texts`` in turn, and the position at which each text begins (and the end)."""
     parts = [np.fromiter(map(lookup, words), np.int64, len(words)) for words in (t.split() for t in texts)]
