@@ -33,11 +33,13 @@ CONTEXT = 40
 SECRET_WORDS = ("token", "password", "passwd", "secret", "key", "apikey", "api_key", "bearer", "auth", "credential", "pwd")
 HARMLESS_WORDS = ("commit", "sha", "md5", "checksum", "digest", "hash", "version", "build", "isbn", "doi", "uuid", "order")
 #: Strings that may be secrets: long ones with a digit anywhere, and any of four characters or more that a secret word and
-#: ``=`` or ``:`` announce, up to a quote, a comma or the end of the sentence.
+#: ``=`` or ``:`` announce, up to a quote, a comma or the end of the sentence. Plain words after them are ordinary prose,
+#: as in "the key: patience", unless they are in quotes or follow ``=`` at once.
 LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
-ANNOUNCED = (r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)"
-             rf"(?<=(?i:{'|'.join(SECRET_WORDS)})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
-             r"[^\s\"',;<>]{3,}[^\s\"',;<>.!?)]")
+_SECRET = rf"(?i:{'|'.join(SECRET_WORDS)})[\"']?"
+_VALUE = r"[^\s\"',;<>]{3,}[^\s\"',;<>.!?)]"
+ANNOUNCED = (rf"(?<=[=:\s\"'])(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
+             rf"(?:(?=[^\s\"',;<>]{{0,200}}?[0-9@#$%^&*+_~-][^\s\"',;<>]{{0,1}})|(?<={_SECRET}=)|(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"'])){_VALUE}")
 CANDIDATE = f"{LONG}|{ANNOUNCED}"
 
 
@@ -53,6 +55,23 @@ VALID = {
 }
 
 
+def running(values: Column, combine) -> Column:
+    """``combine`` of the first 1, 2, 3, ... elements of an array of whole numbers, in as many steps as its size has bits.
+
+    Each step combines every element with the one 1, 2, 4, ... places before it, so long arrays take hardly longer than short ones
+    per element.
+    """
+    size = F.size(values)
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(size, F.lit(1)).cast("double"))).cast("int"))
+
+    def step(done: Column, k: Column) -> Column:
+        apart = F.least(F.call_function("shiftleft", F.lit(1), k), F.size(done))
+        before = F.concat(F.array_repeat(F.lit(None).cast("int"), apart), F.slice(done, F.lit(1), F.size(done) - apart))
+        return F.zip_with(done, before, lambda a, b: F.coalesce(combine(a, b), a))
+
+    return F.aggregate(steps, values, step)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` from left to right: array of (start, end, match, before).
 
@@ -60,13 +79,26 @@ def matches(text: Column, pattern: str) -> Column:
     """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, gap: F.struct(
-        m.alias("match"), F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT)).alias("before")))
-    empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), lambda done, p: F.struct(
-        (done["at"] + p["gap"] + F.length(p["match"])).alias("at"),
-        F.concat(done["spans"], F.array(F.struct(
-            (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + F.length(p["match"])).alias("end"),
-            p["match"].alias("match"), p["before"].alias("before")))).alias("spans")), lambda done: done["spans"])
+        m.alias("match"), F.length(m).alias("length"), (F.length(gap) + F.length(m)).alias("moved"), F.right(gap, F.lit(CONTEXT)).alias("before")))
+    # Regular expressions are costly. As the argument of a lambda, their result is computed once.
+    return F.get(F.transform(F.array(pairs), lambda p: F.zip_with(
+        p, running(F.transform(p, lambda x: x["moved"]), lambda a, b: a + b), lambda x, end: F.struct(
+            (end - x["length"]).alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before")))), F.lit(0))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """Start and end of those ``spans`` that overlap none of ``others``; both are arrays of structs with ``start`` and ``end``.
+
+    In the order of all starts, a span is free if no other before it ends after its start, and none after it starts before its end.
+    """
+    def marked(array: Column, other: bool) -> Column:
+        return F.transform(array, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(other).alias("other")))
+
+    merged = F.array_sort(F.concat(marked(others, True), marked(spans, False)))
+    ended = running(F.transform(merged, lambda x: F.when(x["other"], x["end"]).otherwise(0)), F.greatest)
+    ahead = F.reverse(running(F.reverse(F.transform(merged, lambda x: F.when(x["other"], x["start"]).otherwise(2**31 - 1))), F.least))
+    free = F.filter(F.arrays_zip(merged, ended, ahead), lambda z: ~z["0"]["other"] & (z["1"] <= z["0"]["start"]) & (z["2"] >= z["0"]["end"]))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), marked(spans, False)).otherwise(F.transform(free, lambda z: z["0"]))
 
 
 def _votes(match: Column, before: Column) -> list[Column]:
@@ -176,8 +208,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return margin > 0
 
     base = F.concat(*[F.col(k) for k in KINDS])
-    secrets = F.filter("candidates", lambda c: is_secret(c) & ~F.exists(
-        base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    secrets = apart_from(F.filter("candidates", is_secret), base)
     listed = F.concat(*[_named(k, F.col(k)) for k in KINDS])
     return found.withColumn("secrets", secrets).select(
         F.col("key").alias(key), *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
