@@ -15,7 +15,7 @@ def _linked_to_least(links: DataFrame, *, larger: bool) -> DataFrame:
     """
     if larger:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    least = store(links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")), "least")
     near = links.where("b > a") if larger else links.unionByName(links.select("a", F.col("a").alias("b")).distinct())
     return near.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").distinct()
 
@@ -25,7 +25,7 @@ def least_member(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``root``; nodes without links to others do not appear. Alternating star
     contractions leave a star around the least node of each component after about log(n) rounds. A hub's
-    links are pre-aggregated to its least neighbour and its join is one that Spark can split.
+    links are pre-aggregated to its least neighbour. That is stored before it is joined, so that Spark can split the hub's rows.
     """
     links = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a > b").distinct(), "links")

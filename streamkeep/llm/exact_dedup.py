@@ -70,7 +70,7 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", block_
     Texts are equal if they are identical without white space. Of equal texts, the one with the
     most code points stays, then the smallest ``key`` (a null key last); if such rows repeat a
     key too, one of them stays. A null text counts as empty, and all empty texts are equal. Other
-    columns are ignored. An empty table gives no rows.
+    columns are ignored. An empty table gives no rows. Keys are numbers.
 
     Returns ``key``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the text without
     white space).
@@ -99,9 +99,10 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", block_
         named = named.unionByName(paired.select("row", F.lit(1).alias("level"), "name"))
     identified = store(rows.drop("blocks").join(named, "row"), "identities")
 
-    groups = identified.groupBy("level", "name").agg(
+    # Groups are stored before rows are joined with them, so that Spark can split the rows of a large one.
+    groups = store(identified.groupBy("level", "name").agg(
         F.count(F.lit(1)).alias("group_size"),
-        F.max(F.struct("chars", (-F.col("key")).alias("order"), (-F.col("row")).alias("row"), "key")).alias("best"))
+        F.max(F.struct("chars", (-F.col("key")).alias("order"), (-F.col("row")).alias("row"), "key")).alias("best")), "groups")
     return identified.join(groups, ["level", "name"]).select(
         F.col("key").alias(key), F.col("best.key").alias("keep_id"), "group_size",
         (F.col("row") == -F.col("best.row")).alias("kept"), "text_sha256")

@@ -164,24 +164,25 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: st
 
 
 def limit_share(docs: DataFrame, labelled: DataFrame, domains: list[str], limited: str, most: float, key: str = "doc_id",
-                text: str = "text") -> DataFrame:
+                text: str = "text", slack: float = 0.4) -> DataFrame:
     """Every row of ``docs`` with whether it stays, so that the domain ``limited`` has about ``most`` of the kept tokens at most.
 
-    ``labelled`` assigns some keys to one of ``domains``. Rows that are not more likely ``limited`` than anything else always stay.
-    The others stay by chance, fixed by the key, all at the greatest rate up to 1 that meets the limit in expectation, or 0 if none does.
-    Returns ``key``, ``n_tokens``, ``rate`` and ``kept``. If the labels do not tell ``limited`` from another domain, all rows
-    stay. A null text counts as empty; other columns are ignored; an empty table gives no rows.
+    ``labelled`` assigns some keys to one of ``domains``. If the limited domain has more than its share, rates are fitted for a total in which
+    all other domains keep the tokens that they have. So their rows get rates of about 1, and rows whose rate is within
+    ``slack`` of 1 or above stay, once. Others stay by chance, fixed by the key. Returns ``key``, ``n_tokens``, ``rate`` and
+    ``kept``. If the labels do not tell ``limited`` from another domain, all rows stay. A null text counts as empty; other
+    columns are ignored; an empty table gives no rows.
     """
     classifier = train(docs, labelled, sorted(domains), key, text)
     members = store(memberships(docs, classifier, key, text), "memberships")
     rate: Column = F.lit(1.0)
     if limited in classifier.domains and len(classifier.domains) > 1:
-        share = F.col(f"p{classifier.domains.index(limited)}")
-        # Tokens of the limited domain beyond the limit, which are negative where there is room for more.
-        excess = F.col("n_tokens") * (share - most)
-        sums = members.agg(F.sum(F.when(share > 0.5, excess)).alias("likely"), F.sum(F.when(share <= 0.5, excess)).alias("rest")).first()
-        likely, room = sums["likely"] or 0.0, -(sums["rest"] or 0.0)
-        if likely > max(0.0, room):
-            rate = F.when(share > 0.5, max(0.0, room / likely)).otherwise(1.0)
+        size, at = len(classifier.domains), classifier.domains.index(limited)
+        have = [n or 0.0 for n in members.agg(*[F.sum(F.col("n_tokens") * F.col(f"p{i}")) for i in range(size)]).first()]
+        others = sum(have) - have[at]
+        if have[at] > most * sum(have):
+            have[at] = others * most / (1 - most)
+            rate = fit_rates(members, have, sum(have))
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit("draw")), 11) * F.lit(2.0 ** -53)
-    return members.withColumn("rate", rate).select(F.col("key").alias(key), "n_tokens", "rate", (chance < F.col("rate")).alias("kept"))
+    kept = F.col("rate") + 0.5 + (1 - 2 * slack) * (chance - 0.5) >= 1
+    return members.withColumn("rate", rate).select(F.col("key").alias(key), "n_tokens", "rate", kept.alias("kept"))

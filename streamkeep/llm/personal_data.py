@@ -38,7 +38,7 @@ HARMLESS_WORDS = ("commit", "sha", "md5", "checksum", "digest", "hash", "version
 LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 _SECRET = rf"(?i:{'|'.join(SECRET_WORDS)})[\"']?"
 _VALUE = r"[^\s\"',;<>]{3,}[^\s\"',;<>.!?)]"
-ANNOUNCED = (rf"(?<=[=:\s\"'])(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
+ANNOUNCED = (rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,3}}[\"']?)(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
              rf"(?:(?=[^\s\"',;<>]{{0,200}}?[0-9@#$%^&*+_~-][^\s\"',;<>]{{0,1}})|(?<={_SECRET}=)|(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"'])){_VALUE}")
 CANDIDATE = f"{LONG}|{ANNOUNCED}"
 

@@ -247,9 +247,10 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     distinct = store(prints.groupBy("fingerprint").agg(F.min("key").alias("least")), "distinct-fingerprints")
     placed = store(_in_tries(distinct.select("fingerprint"), distance), "tries")
     roots = least_member(_links(_cut(placed, distance, most), distance))
-    joined = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    components = joined.join(least, "root").select("fingerprint", "component_id")
+    joined = store(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "rooted")
+    # Groups are stored before rows are joined with them, so that Spark can split the rows of a large one.
+    least = store(joined.groupBy("root").agg(F.min("least").alias("component_id")), "groups")
+    components = store(joined.join(least, "root").select("fingerprint", "component_id"), "components")
     return prints.join(components, "fingerprint").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -1,15 +1,12 @@
 """Token counts of whole texts by a two-tier lookup, without a shuffle of words.
 
-The first tier is a table of the token counts of frequent words, broadcast to every worker. The
-second is each worker's own cache, filled by encoding the words that the table lacks. The
+The first tier is a table of the token counts of frequent words, broadcast to every worker: the words in the tokenizer's own
+vocabulary. The second is each worker's own cache, filled by encoding the words that the table lacks. The
 table only saves time: every word of every text is counted, whichever tier knows it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +14,13 @@ from pyspark.sql import functions as F
 from streamkeep.llm.vocabulary import LONGEST_KEPT_WORD, WordCache, load_tokenizer, word_token_count
 
 
-def frequent_word_counts(docs: DataFrame, tokenizer: str, text: str = "text", size: int = 50_000,
-                         rows_per_task: int = 500, words_per_task: int = 5_000) -> dict[bytes, int]:
-    """Token counts of about the ``size`` most frequent words.
-
-    Frequencies come from the first ``rows_per_task`` texts of each input partition, of which
-    each task reports ``words_per_task`` words, so the table's bytes are bounded by the parameters.
-    """
-
-    def most_common(batches):
-        texts = chain.from_iterable(b.column(0).to_pylist() for b in batches)
-        counts = Counter()
-        for _, value in zip(range(rows_per_task), texts):
-            counts.update(value.split())
-        top = [(w, n) for w, n in counts.most_common(words_per_task) if len(w) <= LONGEST_KEPT_WORD]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
-
-    counted = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")).mapInArrow(
-        most_common, "word binary, n long")
-    rows = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [bytes(r["word"]) for r in rows]
-    encoded = load_tokenizer(tokenizer).encode_batch([w.decode("utf-8", "replace") for w in words],
-                                                     add_special_tokens=False)
-    return {w: len(e.ids) for w, e in zip(words, encoded)}
+def frequent_word_counts(tokenizer: str) -> dict[bytes, int]:
+    """Token counts of the words that the vocabulary of ``tokenizer`` holds, being frequent where it was trained."""
+    loaded, count = load_tokenizer(tokenizer), word_token_count(tokenizer)
+    end = getattr(loaded.model, "end_of_word_suffix", None) or ""
+    texts = loaded.decode_batch([[i] for i in range(loaded.get_vocab_size())])
+    words = {t.removesuffix(end).strip().encode() for t in texts if len(t.split()) == 1 and t.endswith(end) and "\ufffd" not in t}
+    return {w: count(w) for w in words if len(w) <= LONGEST_KEPT_WORD}
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -52,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     or padding tokens. A null text counts as empty, with 0 bytes and tokens; repeated rows and
     null keys are returned as they are; other columns are ignored; an empty table gives no rows.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_word_counts(docs, tokenizer, text))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_word_counts(tokenizer))
     kind = docs.schema[key].dataType
 
     def count(batches):
