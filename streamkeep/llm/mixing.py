@@ -184,5 +184,5 @@ def limit_share(docs: DataFrame, labelled: DataFrame, domains: list[str], limite
             have[at] = others * most / (1 - most)
             rate = fit_rates(members, have, sum(have))
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit("draw")), 11) * F.lit(2.0 ** -53)
-    kept = F.col("rate") + 0.5 + (1 - 2 * slack) * (chance - 0.5) >= 1
+    kept = (F.col("rate") >= 1 - slack) | (chance < F.col("rate"))
     return members.withColumn("rate", rate).select(F.col("key").alias(key), "n_tokens", "rate", kept.alias("kept"))
