@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamkeep.contract import USER_COLUMNS, VALUE_FIELDS
 from streamkeep.operators import keys, messages, reconcile, topic, versions
 from streamkeep.session import new_run_folder
-from streamkeep.sources.tables import read_table
+from streamkeep.sources.tables import for_lookup, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def merge_messages(stored: DataFrame, records: DataFrame, table_root: str) -> Da
     merged = keys.merge_users(stored, incoming)
     rejected = keys.invalid_key_rows(records)
     rejected.write.parquet(f"{table_root}/rejected")
-    merged.write.parquet(f"{table_root}/version")
+    for_lookup(merged.write).parquet(f"{table_root}/version")
     return spark.read.parquet(f"{table_root}/version").select(*USER_COLUMNS, "action")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from streamkeep.session import new_run_folder, table_path
 
@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def for_lookup(writer: DataFrameWriter, key: str = "id") -> DataFrameWriter:
+    """``writer`` for Parquet files in which a single ``key`` can be found without reading all rows.
+
+    Keys like UUIDs come in no order, so the least and greatest key of a row group rule nothing out. A Bloom filter does.
+    """
+    return writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and return it as read back, so that later steps do not repeat its work."""
     path = new_run_folder(df.sparkSession, name)

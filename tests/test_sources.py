@@ -8,7 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from streamkeep.sources.api import fetch_responses
-from streamkeep.sources.tables import stream_glob
+from streamkeep.sources.tables import for_lookup, stream_glob
 from streamkeep.sources.topic import append_to_topic, created_header, read_topic, with_own_time
 
 from rows import T0
@@ -82,6 +82,22 @@ def test_kafka_records_keep_their_own_time(spark):
     assert [r.timestamp for r in with_own_time(own.unionAll(other)).collect()] == [T0 - dt.timedelta(days=1), T0]
 
 
+def test_lookup_skips_rows_by_bloom_filter(spark, run_dir):
+    """A made-up id that is not in the table, but between its least and greatest."""
+    users = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"), F.col("id").alias("n")).coalesce(1)
+
+    def rows_read(path, key):
+        found = spark.read.parquet(path).where(F.col("id") == key)
+        count = len(found.collect())
+        return count, found._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    users.write.parquet(os.path.join(run_dir, "plain"))
+    for_lookup(users.write).parquet(os.path.join(run_dir, "filtered"))
+    assert rows_read(os.path.join(run_dir, "plain"), "7" * 64) == (0, 5000)
+    assert rows_read(os.path.join(run_dir, "filtered"), "7" * 64) == (0, 0)
+    assert rows_read(os.path.join(run_dir, "filtered"), users.first().id) == (1, 5000)
+
+
 def test_stream_glob_matches_one_file(spark, run_dir):
     path = os.path.join(run_dir, "t.parquet")
     spark.range(3).write.parquet(path)
