@@ -158,6 +158,17 @@ def test_short_and_rephrased_leaks(spark):
     assert found == {(i, i) for i in range(80)}
 
 
+def test_items_that_occur_by_chance(spark):
+    """Items of common words are in most texts without having leaked; one of rare words has."""
+    rng = np.random.default_rng(12)
+    rare, common = np.array([f"w{i}" for i in range(900)]), ["the", "of", "and"]
+    texts = [" ".join(w if rng.random() < 0.6 else common[rng.integers(3)] for w in rng.choice(rare, 200)) for _ in range(60)]
+    item = _prose(rng, rare, 5)
+    texts[7] += f" {item}"
+    benchmark = spark.createDataFrame([(1, "the"), (2, "The of and."), (3, "of the"), (4, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(_documents(spark, texts), benchmark).collect()] == [(7, 4)]
+
+
 def test_leak_beside_texts_of_single_characters(spark):
     """A leak belongs to its own text, also where many short words stand in the texts read with it."""
     rng = np.random.default_rng(9)
