@@ -1,218 +1,183 @@
 """Lossless compression of token ids by context mixing and range coding.
 
 Three models predict each id: the id that last followed the same two ids, the id that last followed the
-same single id, and how often ids of each group have occurred. Their predictions are mixed with weights that follow their
-recent success, and a range coder spends as many bits on an id as the mixed prediction calls for.
+same single id, and how often each id occurs. The first two learn as they go, and their shares of the code range follow
+their recent success. A range coder spends as many bits on an id as the mixed prediction calls for.
 
-Ids are cut into blocks that start with empty models and decode alone. All blocks of an array advance together,
-one id each per step, so a step is a few NumPy operations over all blocks. Encoder and decoder update the same state from ids already coded.
+Ids are cut into blocks that start with empty models, carry checksums and decode alone. What they have in common, the
+frequencies of ids, is stored twice. Blocks advance together, one id each per step, so a step is a few NumPy operations over
+all blocks. Encoder and decoder update the same state from ids already coded.
 """
 
 from __future__ import annotations
 
-from zlib import crc32
+from collections.abc import Sequence
+from zlib import compress, crc32, decompress
 
 import numpy as np
 
 #: Ids per block at most.
 BLOCK = 2048
-#: Steps after which the group frequencies are brought up to date.
-REFRESH = 256
-#: Slots for what followed one id and two ids, per block.
-SLOTS_1, SLOTS_2 = 1 << 9, 1 << 10
-#: Groups whose frequency is kept: first the most frequent ids, each alone, then all others by ranges of ids.
-ALONE, RANGES, RANGE_BITS = 960, 64, 10
-GROUPS = ALONE + RANGES
-#: Ids' worth of experience that a block starts with.
-EXPERIENCE = 8192
-ONE = 1 << 16
-#: The most that the first two models get together.
-MOST = 3 * ONE // 4
-HIT = MOST // 2 - 64
-WORD = np.uint64(32)
-LOW = np.uint64(0xFFFFFFFF)
-
-
-class Alphabet:
-    """The groups of an array's ids and how often each occurs, from which all its blocks start."""
-
-    def __init__(self, alone: np.ndarray, counts: np.ndarray):
-        self.alone, self.counts = alone, counts
-        self.group_of = (ALONE + (np.arange(ONE) >> RANGE_BITS)).astype(np.int32)
-        self.group_of[alone] = np.arange(len(alone))
-        self.first_id = np.zeros(GROUPS, np.int64)
-        self.first_id[:len(alone)] = alone
-        self.first_id[ALONE:] = np.arange(RANGES) << RANGE_BITS
-        self.id_bits = np.repeat(np.array([0, RANGE_BITS], np.uint64), [ALONE, RANGES])
-
-    @classmethod
-    def of(cls, ids: np.ndarray) -> Alphabet:
-        times = np.bincount(ids, minlength=ONE)
-        alone = np.argsort(-times, kind="stable")[:ALONE]
-        alone = alone[times[alone] > 0]
-        plain = cls(alone, np.ones(GROUPS, np.int64))
-        times = np.bincount(plain.group_of, times, GROUPS)
-        return cls(alone, 1 + (times * EXPERIENCE / max(1, len(ids))).astype(np.int64))
-
-    def packed(self) -> bytes:
-        return np.r_[len(self.alone), self.alone, self.counts].astype("<u2").tobytes()
-
-    @classmethod
-    def unpacked(cls, data: bytes) -> Alphabet:
-        numbers = np.frombuffer(data, "<u2").astype(np.int64)
-        return cls(numbers[1:1 + numbers[0]], numbers[1 + numbers[0]:])
+#: Steps after which the shares of the two learning models are brought up to date.
+REFRESH = 32
+#: Slots for what followed one id and two ids, per block, as powers of two.
+SLOTS_1, SLOTS_2 = 9, 10
+#: Frequencies add up to at most this power of two, and shares of the code range are counted in parts of ``1 << SHARE``.
+TOTAL, SHARE = 20, 16
+#: The most that each learning model gets, so that a quarter is always left for the frequencies.
+MOST = 3 << SHARE - 3
+#: The code range has up to ``WIDE`` bits. At ``NARROW`` bits or fewer, a word of 32 bits is written or read.
+WIDE, NARROW = 62, 30
+WORD = (1 << 32) - 1
 
 
 class _Models:
-    """The state of all blocks: what followed each context, the weights, and the group frequencies."""
-
-    def __init__(self, blocks: int, alphabet: Alphabet):
-        self.group_of = alphabet.group_of
-        self.blocks = np.arange(blocks)
-        self.after_1, self.after_2 = np.zeros(blocks * SLOTS_1, np.uint16), np.zeros(blocks * SLOTS_2, np.uint16)
-        self.before_1 = self.before_2 = np.zeros(blocks, np.int64)
-        self.weight_1 = np.full(blocks, ONE // 8, np.int64)
-        self.weight_2 = np.full(blocks, ONE // 8, np.int64)
-        self.counts = np.tile(alphabet.counts, (blocks, 1))
-        self.refresh(None)
-
-    def refresh(self, ids: np.ndarray | None) -> None:
-        """Count the latest ``ids`` (steps x blocks) and renew the cumulated group frequencies."""
-        if ids is not None:
-            at = (self.blocks * GROUPS + self.group_of[ids]).ravel()
-            self.counts += np.bincount(at, minlength=self.counts.size).reshape(self.counts.shape)
-        total = np.cumsum(self.counts, axis=1)
-        self.starts = np.zeros((len(self.blocks), GROUPS + 1), np.int64)
-        self.starts[:, 1:] = total * ONE // total[:, -1:]
-
-    def predict(self):
-        """The ids predicted from two ids and from one, and where their parts of the code range end."""
-        self.slot_1 = self.blocks * SLOTS_1 + ((self.before_1 * 40503 >> 3) & (SLOTS_1 - 1))
-        self.slot_2 = self.blocks * SLOTS_2 + ((self.before_1 * 40503 + self.before_2 * 30011 >> 2) & (SLOTS_2 - 1))
-        return self.after_2[self.slot_2], self.after_1[self.slot_1], self.weight_2, self.weight_2 + self.weight_1
-
-    def update(self, ids: np.ndarray, hit_2: np.ndarray, hit_1: np.ndarray) -> None:
-        """Learn from the ids of this step."""
+    """What followed each context in each block, and the shares of the two models that learn it."""
+
+    def __init__(self, blocks: int):
+        self.base_1, self.base_2 = np.arange(blocks) << SLOTS_1, np.arange(blocks) << SLOTS_2
+        self.after_1, self.after_2 = np.zeros(blocks << SLOTS_1, np.uint16), np.zeros(blocks << SLOTS_2, np.uint16)
+        self.last = self.before = np.zeros(blocks, np.int64)
+        self.share_1 = self.share_2 = np.full(blocks, MOST // 4)
+        self.hits_1, self.hits_2 = np.zeros((REFRESH, blocks), bool), np.zeros((REFRESH, blocks), bool)
+        self.step = 0
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that last followed the same two ids and the same one."""
+        self.slot_1 = (self.last >> 4 & (1 << SLOTS_1) - 1) + self.base_1
+        self.slot_2 = (self.last + (self.before >> 3) >> 2 & (1 << SLOTS_2) - 1) + self.base_2
+        return self.after_2[self.slot_2], self.after_1[self.slot_1]
+
+    def learn(self, ids: np.ndarray, hit_2: np.ndarray, hit_1: np.ndarray) -> None:
+        """Take in the ids of this step and which of them the models predicted."""
         self.after_2[self.slot_2] = ids
         self.after_1[self.slot_1] = ids
-        # Each weight follows its model's success and stays between 0 and half of MOST.
-        self.weight_2 = self.weight_2 + (hit_2 * HIT - self.weight_2 >> 5) + 1
-        self.weight_1 = self.weight_1 + (hit_1 * HIT - self.weight_1 >> 5) + 1
-        self.before_2, self.before_1 = self.before_1, ids.astype(np.int64)
+        self.before, self.last = self.last, ids * np.int64(40503)
+        at = self.step % REFRESH
+        self.hits_2[at], self.hits_1[at] = hit_2, hit_1
+        self.step += 1
+        if at == REFRESH - 1:
+            self.share_2 = _follow(self.share_2, self.hits_2)
+            self.share_1 = _follow(self.share_1, self.hits_1)
+
+
+def _follow(share: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """``share`` moved half of the way to the latest rate of success, within its bounds."""
+    latest = (hits.sum(axis=0) << SHARE) // REFRESH
+    return np.clip(share + latest >> 1, 64, MOST)
 
 
 def _shape(n: int) -> tuple[int, int]:
     """Steps and blocks for ``n`` ids."""
-    blocks = max(1, -(-n // BLOCK))
-    return -(-n // blocks), blocks
+    blocks = -(-n // BLOCK)
+    return -(-n // max(1, blocks)), blocks
+
+
+def _frequencies(ids: np.ndarray) -> np.ndarray:
+    """Frequency of each id up to the greatest in ``ids``, in parts of ``1 << TOTAL``; at least 1 for ids that occur."""
+    times = np.bincount(ids)
+    occurs = times > 0
+    return occurs * (1 + times * ((1 << TOTAL) - occurs.sum()) // max(1, len(ids)))
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
-    """Code for 16-bit ``ids``: the alphabet, then the blocks; each part has its CRC-32 in front."""
-    alphabet = Alphabet.of(ids)
+    """Code for 16-bit ``ids``: the frequencies, the blocks, and the frequencies again; each part has its CRC-32 in front."""
     steps, blocks = _shape(len(ids))
-    table = np.zeros(steps * blocks, np.uint16)
+    often = _frequencies(ids)
+    starts = np.cumsum(often) - often
+    table = np.full(steps * blocks, ids[-1] if len(ids) else 0, np.uint16)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(blocks, steps).T)
-    models, low, span = _Models(blocks, alphabet), np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
-    words, written = np.zeros((blocks, steps + 2), np.uint32), np.zeros(blocks, np.int64)
-    for step in range(steps):
-        now = table[step]
-        if step % REFRESH == 0:
-            if step:
-                models.refresh(table[step - REFRESH:step])
-            groups = alphabet.group_of[table[step:step + REFRESH]]
-            begin, end = models.starts[models.blocks, groups], models.starts[models.blocks, groups + 1]
-            inside, bits = table[step:step + REFRESH] - alphabet.first_id[groups], alphabet.id_bits[groups]
-        two, one, end_2, taken = models.predict()
-        hit_2 = two == now
-        hit_1 = (one == now) & ~hit_2
-        hit, at = (hit_2 | hit_1) * np.uint64(RANGE_BITS), step % REFRESH
-        rest = ONE - taken
-        start, stop = taken + (begin[at] * rest >> 16), taken + (end[at] * rest >> 16)
-        np.copyto(start, end_2, where=hit_1)
-        np.copyto(stop, taken, where=hit_1)
-        np.copyto(start, 0, where=hit_2)
-        np.copyto(stop, end_2, where=hit_2)
-        unit = span >> np.uint64(16)
-        low += unit * start.view(np.uint64)
-        span = unit * (stop - start).view(np.uint64)
-        wide = np.flatnonzero(bits[at] > hit)
-        if len(wide):
-            span[wide] >>= bits[at, wide]
-            low[wide] += span[wide] * inside[at, wide].astype(np.uint64)
-        models.update(now, hit_2, hit_1)
-        full = np.flatnonzero(span <= LOW)
-        if len(full):
-            words[full, written[full]] = low[full] >> WORD
-            written[full] += 1
-            below = low[full] & LOW
-            span[full] = np.minimum(span[full], LOW + np.uint64(1) - below) << WORD
-            low[full] = below << WORD
-    words[models.blocks, written] = (low + LOW) >> WORD
-    parts = [alphabet.packed(), *(row[:n].tobytes() for row, n in zip(words.astype("<u4"), written + 1))]
+    models, low, span = _Models(blocks), np.zeros(blocks, np.int64), np.full(blocks, 1 << WIDE)
+    # No id takes more than 24 bits.
+    room = steps * 3 // 4 + 2
+    words, written = np.zeros(blocks * room, np.int64), np.arange(blocks) * room
+    for now in table:
+        two, one = models.predict()
+        hit_2, hit_1 = two == now, one == now
+        hit_1 &= ~hit_2
+        unit = span >> SHARE
+        end_2 = unit * models.share_2
+        width = unit * models.share_1
+        taken = end_2 + width
+        miss = np.flatnonzero(~(hit_1 | hit_2))
+        start = np.where(hit_2, 0, end_2)
+        width = np.where(hit_2, end_2, width)
+        used, missed = taken[miss], now[miss]
+        part = span[miss] - used >> TOTAL
+        start[miss] = used + part * starts[missed]
+        width[miss] = part * often[missed]
+        low, span = low + start, width
+        models.learn(now, hit_2, hit_1)
+        full = np.flatnonzero(span <= 1 << NARROW)
+        at, done = written[full], low[full]
+        words[at] = done >> NARROW
+        written[full] = at + 1
+        low[full] = (done & (1 << NARROW) - 1) << 32
+        span[full] <<= 32
+    words[written] = low + (1 << NARROW) - 1 >> NARROW
+    while (carry := words >> 32).any():
+        words &= WORD
+        words[:-1] += carry[1:]
+    words, first = words.astype("<u4"), np.arange(blocks) * room
+    common = compress(often.astype("<u4").tobytes())
+    parts = [common, *(words[a:b + 1].tobytes() for a, b in zip(first, written)), common]
     return [crc32(part).to_bytes(4, "little") + part for part in parts]
 
 
-def _count(flags: np.ndarray) -> np.ndarray:
-    """How many of the 32 flags in each row are set."""
-    return np.bitwise_count(np.packbits(flags, axis=1).view(np.uint32)[:, 0]).astype(np.int64)
+def _checked(codes: Sequence[bytes], *places: int) -> bytes:
+    """The content of the first undamaged one of the parts at ``places``."""
+    for i in places:
+        if crc32(codes[i][4:]) == int.from_bytes(codes[i][:4], "little"):
+            return codes[i][4:]
+    raise ValueError(f"part {places[0]} does not match its checksum")
+
 
+def decode(codes: Sequence[bytes], n: int, only: Sequence[int] | None = None) -> np.ndarray:
+    """The ``n`` ids that :func:`encode` made ``codes`` from, or those of the blocks ``only``, numbered from 0.
 
-def decode(codes: list[bytes], n: int) -> np.ndarray:
-    """The ``n`` ids that :func:`encode` made ``codes`` from; raises ``ValueError`` if a block is damaged."""
+    Other blocks are not looked at. Raises ``ValueError`` if a block that is needed is damaged.
+    """
     steps, blocks = _shape(n)
-    words = np.zeros((blocks, steps + 4), np.uint64)
-    for i, code in enumerate(codes):
-        if crc32(code[4:]) != int.from_bytes(code[:4], "little"):
-            raise ValueError(f"part {i} does not match its checksum")
-        if i:
-            part = np.frombuffer(code, "<u4", offset=4)
-            words[i - 1, :len(part)] = part
-    alphabet = Alphabet.unpacked(codes[0][4:])
-    table, models = np.zeros((steps, blocks), np.uint16), _Models(blocks, alphabet)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
-    code, read = words[:, 0] << WORD | words[:, 1], np.full(blocks, 2)
+    wanted = range(blocks) if only is None else only
+    often = np.frombuffer(decompress(_checked(codes, 0, -1)), "<u4").astype(np.int64)
+    starts = np.cumsum(often) - often
+    id_at = np.repeat(np.arange(len(often), dtype=np.uint16), often)
+    parts = [np.frombuffer(_checked(codes, 1 + i), "<u4") for i in wanted]
+    room = max(map(len, parts), default=0) + 3
+    words = np.zeros((len(parts), room), np.int64)
+    for row, part in zip(words, parts):
+        row[:len(part)] = part
+    # The range starts with 62 bits, so each later word is made of the end of one stored word and most of the next.
+    offset = words[:, 0] << 30 | words[:, 1] >> 2
+    words = ((words[:, 1:-1] & 3) << 30 | words[:, 2:] >> 2).ravel()
+    read = np.arange(len(parts)) * (room - 2)
+    table, models, span = np.zeros((steps, len(parts)), np.uint16), _Models(len(parts)), np.full(len(parts), 1 << WIDE)
     for step in range(steps):
-        if step and step % REFRESH == 0:
-            models.refresh(table[step - REFRESH:step])
-        if step % REFRESH == 0:
-            starts = models.starts.ravel()
-            fine = models.starts[:, :GROUPS].astype(np.int32).reshape(blocks, 32, 32)
-            coarse = np.ascontiguousarray(fine[:, :, 0])
-        two, one, end_2, taken = models.predict()
-        unit = span >> np.uint64(16)
-        at = np.minimum((code - low) // unit, np.uint64(ONE - 1)).view(np.int64)
-        hit_2, miss = at < end_2, np.flatnonzero(at >= taken)
+        two, one = models.predict()
+        unit = span >> SHARE
+        end_2 = unit * models.share_2
+        width = unit * models.share_1
+        taken = end_2 + width
+        hit_2, hit_1 = offset < end_2, offset < taken
+        miss = np.flatnonzero(~hit_1)
+        hit_1 &= ~hit_2
         now = np.where(hit_2, two, one)
-        start, stop = np.where(hit_2, 0, end_2), np.where(hit_2, end_2, taken)
-        if len(miss):
-            used = taken[miss]
-            rest = ONE - used
-            # The last group whose scaled start is not above the position.
-            most = ((((at[miss] - used + 1) << 16) - 1) // rest).astype(np.int32)
-            upper = _count(coarse[miss] <= most[:, None]) - 1
-            group = upper * 32 + _count(fine[miss, upper] <= most[:, None]) - 1
-            place = miss * (GROUPS + 1) + group
-            start[miss] = used + (starts[place] * rest >> 16)
-            stop[miss] = used + (starts[place + 1] * rest >> 16)
-            now[miss] = alphabet.first_id[group]
-        low += unit * start.view(np.uint64)
-        span = unit * (stop - start).view(np.uint64)
-        if len(miss) and len(wide := np.flatnonzero(group >= ALONE)):
-            wide = miss[wide]
-            part = span[wide] >> np.uint64(RANGE_BITS)
-            inside = np.minimum((code[wide] - low[wide]) // part, np.uint64((1 << RANGE_BITS) - 1))
-            now[wide] += inside.astype(np.uint16)
-            low[wide] += part * inside
-            span[wide] = part
+        used = taken[miss]
+        part = span[miss] - used >> TOTAL
+        inside = offset[miss] - used
+        missed = id_at[inside // part]
+        now[miss] = missed
+        offset -= np.where(hit_2, 0, end_2)
+        span = np.where(hit_2, end_2, width)
+        offset[miss] = inside - part * starts[missed]
+        span[miss] = part * often[missed]
         table[step] = now
-        models.update(now, hit_2, ~hit_2 & (at < taken))
-        full = np.flatnonzero(span <= LOW)
-        if len(full):
-            below = low[full] & LOW
-            span[full] = np.minimum(span[full], LOW + np.uint64(1) - below) << WORD
-            low[full] = below << WORD
-            code[full] = code[full] << WORD | words[full, read[full]]
-            read[full] += 1
-    return table.T.ravel()[:n]
+        models.learn(now, hit_2, hit_1)
+        full = np.flatnonzero(span <= 1 << NARROW)
+        at = read[full]
+        offset[full] = offset[full] << 32 | words[at]
+        read[full] = at + 1
+        span[full] <<= 32
+    places = np.add.outer(np.array(wanted, np.int64) * steps, np.arange(steps)).ravel()
+    return table.T.ravel()[places < n]

@@ -11,16 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamkeep.llm.vocabulary import LONGEST_KEPT_WORD, WordCache, load_tokenizer, word_token_count
+from streamkeep.llm.vocabulary import LONGEST_KEPT_WORD, load_tokenizer, word_encoder
+from streamkeep.llm.vocabulary import token_counts as known_counts
 
 
 def frequent_word_counts(tokenizer: str) -> dict[bytes, int]:
     """Token counts of the words that the vocabulary of ``tokenizer`` holds, being frequent where it was trained."""
-    loaded, count = load_tokenizer(tokenizer), word_token_count(tokenizer)
+    loaded = load_tokenizer(tokenizer)
     end = getattr(loaded.model, "end_of_word_suffix", None) or ""
     texts = loaded.decode_batch([[i] for i in range(loaded.get_vocab_size())])
     words = {t.removesuffix(end).strip().encode() for t in texts if len(t.split()) == 1 and t.endswith(end) and "\ufffd" not in t}
-    return {w: count(w) for w in words if len(w) <= LONGEST_KEPT_WORD}
+    words = [w for w in words if len(w) <= LONGEST_KEPT_WORD]
+    return {w: len(ids) // 4 for w, ids in zip(words, word_encoder(tokenizer)(words))}
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -36,12 +38,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     kind = docs.schema[key].dataType
 
     def count(batches):
-        lookup = WordCache(word_token_count(tokenizer), frequent.value).__getitem__
+        known = known_counts(tokenizer).keep(frequent.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, texts), pa.int64()),
-                 pa.array((sum(map(lookup, t.split())) for t in texts), pa.int64())],
+                 pa.array((sum(known.values_of(t.split())) for t in texts), pa.int64())],
                 ["key", "n_bytes", "n_tokens"])
 
     return (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))

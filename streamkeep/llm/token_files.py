@@ -7,8 +7,6 @@ alone. Spark writes the files and commits them whole, so they work on any storag
 
 from __future__ import annotations
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamkeep.llm.id_coder import decode, encode
-from streamkeep.llm.vocabulary import WordCache, word_token_ids
+from streamkeep.llm.vocabulary import load_tokenizer, token_ids
 
 #: Ids per segment. A segment ends with the document that reaches it.
 SEGMENT = 6_000_000
@@ -29,27 +27,29 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     Rows are in ascending order of ``key``, null keys first, and rows that repeat a key in the order of their texts. A null
     text counts as empty and has the end id only. Other columns are ignored; an empty table gives files without segments.
     """
+    if load_tokenizer(tokenizer).get_vocab_size(with_added_tokens=True) > 1 << 16:
+        raise ValueError("token ids need more than 16 bits")
     kind = docs.schema[key].dataType.simpleString()
-    stop = array("H", [end_id]).tobytes()
+    stop = np.uint32(end_id).tobytes()
 
     def segments(batches):
-        lookup, part, first = WordCache(word_token_ids(tokenizer)).__getitem__, TaskContext.get().partitionId(), 0
+        known, part, first = token_ids(tokenizer), TaskContext.get().partitionId(), 0
         keys, texts, waiting = [], [], 0
 
         def segment():
-            ids = np.frombuffer(b"".join(texts), np.uint16)
+            ids = np.frombuffer(b"".join(texts), np.uint32).astype(np.uint16)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "first": first, "keys": keys, "lengths": [len(t) // 2 for t in texts], "blocks": encode(ids)}],
+                "part": part, "first": first, "keys": keys, "lengths": [len(t) // 4 for t in texts], "blocks": encode(ids)}],
                 schema=pa.schema([("part", pa.int32()), ("first", pa.int64()), ("keys", pa.list_(key_type)),
                                   ("lengths", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary()))]))
 
         for batch in batches:
             key_type = batch.schema.field(0).type
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join(map(lookup, t.as_py().split())) + stop
+                ids = b"".join(known.values_of(t.as_py().split())) + stop
                 keys.append(k)
                 texts.append(ids)
-                waiting += len(ids) // 2
+                waiting += len(ids) // 4
                 if waiting >= SEGMENT:
                     yield segment()
                     first, keys, texts, waiting = first + waiting, [], [], 0

@@ -1,16 +1,19 @@
 """Tokenizer access on Spark workers, one white-space separated word at a time.
 
 A byte-pair tokenizer whose pattern never crosses white space gives a text the tokens of its
-words in turn, so a word's tokens can be looked up instead of being encoded again.
+words in turn, so a word's tokens can be looked up instead of being encoded again. Words that are
+not known yet are encoded together, which takes much less time than one by one.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
+
 #: Longer words are encoded each time and never kept.
 LONGEST_KEPT_WORD = 64
 
@@ -23,6 +26,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
     """The tokenizer stored at ``path``, loaded once per process, without truncation or padding."""
+    # Spark's tasks already keep all cores busy.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -32,72 +37,101 @@ def load_tokenizer(path: str):
 
 
 class WordCache(dict):
-    """Maps a word (UTF-8 bytes) to a value, computing and keeping values that are missing.
+    """Maps words (UTF-8 bytes) to values, computing and keeping values that are missing.
 
-    ``frequent`` are entries that always stay. Of the others, a new generation starts after each ``most``
-    words; words used again move to it, and the generation before the last is dropped. That bounds a worker's memory.
+    ``compute`` gives the values of a list of words. A new generation starts after each ``most`` words;
+    words used again move to it, and the generation before the last is dropped. That bounds a worker's memory.
     """
 
-    def __init__(self, compute, frequent: dict | None = None, most: int = 250_000):
-        super().__init__(frequent or {})
-        self.compute, self.frequent, self.most = compute, frequent or {}, most + len(self)
-        self.older: dict = {}
+    def __init__(self, compute: Callable[[list[bytes]], list], most: int = 250_000):
+        super().__init__()
+        self.compute, self.most, self.frequent, self.older = compute, most, {}, {}
+
+    def keep(self, frequent: dict) -> WordCache:
+        """This cache with the entries of ``frequent``, which always stay."""
+        if self.frequent is not frequent:
+            self.frequent = frequent
+            self.update(frequent)
+        return self
+
+    def values_of(self, words: list[bytes]) -> Iterator:
+        """The values of ``words`` in turn."""
+        new = [w for w in set(words) if w not in self and w not in self.older and len(w) <= LONGEST_KEPT_WORD]
+        if new:
+            self._make_room()
+            self.update(zip(new, self.compute(new)))
+        return map(self.__getitem__, words)
+
+    def _make_room(self) -> None:
+        if len(self) >= self.most + len(self.frequent):
+            self.older = dict(self)
+            self.clear()
+            self.update(self.frequent)
 
     def __missing__(self, word: bytes):
         value = self.older.get(word)
         if value is None:
-            value = self.compute(word)
+            value = self.compute([word])[0]
         if len(word) <= LONGEST_KEPT_WORD:
-            if len(self) >= self.most:
-                self.older = dict(self)
-                self.clear()
-                self.update(self.frequent)
+            self._make_room()
             self[word] = value
         return value
 
 
-#: Letters that lower-casing and composition treat one by one.
-LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
-#: Byte-level vocabularies write each byte as a character: printable ones of Latin-1 as themselves, the others from 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: Latin letters, which normalisation treats one by one, and then marks other than the apostrophe, which can start a suffix.
+LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
 
 
 @lru_cache(maxsize=4)
-def word_encoder(path: str):
-    """Function from a word to the list of its token ids.
+def word_encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
+    """Function from a list of words to the token ids of each, as bytes of unsigned 32-bit integers.
 
-    The tokenizer's merges alone are much faster than its whole encoder, and enough for words of Latin letters if the tokenizer
-    lower-cases and has a byte-level vocabulary. Whether it does is tried on a few words first.
+    Words of Latin letters and marks are encoded as one text, by the tokenizer without the steps that do nothing to them. This
+    works if it lower-cases, takes letters and marks as separate pieces, and has tokens of their own for the ends
+    of pieces, which then tell the words apart. Whether it does is tried on a few words first. All other words are encoded one by one.
     """
-    tokenizer = load_tokenizer(path)
-    merge = tokenizer.model.tokenize
-
-    def encode(word: bytes) -> list[int]:
-        return tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-
-    marks = {"": [], ".": encode(b"."), ",": encode(b",")}
-
-    def encode_latin(word: bytes) -> list[int]:
-        parts = LATIN_WORD.fullmatch(word.decode("utf-8", "replace"))
-        if parts is None:
-            return encode(word)
-        letters = parts[1].lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return [t.id for t in merge(letters)] + marks[parts[2]]
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    tried = ["Word", "naïve.", "Straße,", "ÉTÉ", "à", "Öfter,", "ÿ", "í."]
-    return encode_latin if all(encode_latin(w.encode()) == encode(w.encode()) for w in tried) else encode
+    tokenizer = load_tokenizer(path)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    plain = Tokenizer(tokenizer.model)
+    plain.normalizer = normalizers.Lowercase()
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    ends = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), bool)
+    if suffix:
+        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode_one(word: bytes) -> bytes:
+        return np.array(tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        latin = [LATIN_WORD.fullmatch(w.decode("utf-8", "replace")) for w in words]
+        pieces = [m.groups() if m[2] else (m[1],) for m in latin if m]
+        ids = np.array(plain.encode_batch_fast([" ".join(map(" ".join, pieces))])[0].ids, np.uint32)
+        last, count = np.flatnonzero(ends[ids]), np.cumsum(list(map(len, pieces)), dtype=np.int64)
+        if len(last) != sum(map(len, pieces)):
+            return encode_each(words)
+        last = last[count - 1]
+        stops, data = [0, *(4 * last + 4).tolist()], ids.tobytes()
+        found = map(data.__getitem__, map(slice, stops, stops[1:]))
+        return [next(found) if m else encode_one(w) for m, w in zip(latin, words)]
+
+    def encode_each(words: list[bytes]) -> list[bytes]:
+        return list(map(encode_one, words))
+
+    tried = [w.encode() for w in ("Word", "naïve.", "Straße,", "ÉTÉ!?", "à", "42", "Öfter<|", "ÿ", "í.", "It's")]
+    return encode if suffix and encode(tried) == encode_each(tried) else encode_each
 
 
-def word_token_count(path: str):
-    """Function from a word to the number of its tokens."""
+@lru_cache(maxsize=4)
+def token_counts(path: str) -> WordCache:
+    """Numbers of tokens by word, kept as long as the worker process lives."""
     encode = word_encoder(path)
-    return lambda word: len(encode(word))
+    return WordCache(lambda words: [len(ids) // 4 for ids in encode(words)])
 
 
-def word_token_ids(path: str):
-    """Function from a word to its token ids, as unsigned 16-bit integers in the machine's byte order."""
-    encode = word_encoder(path)
-    if load_tokenizer(path).get_vocab_size(with_added_tokens=True) > 1 << 16:
-        raise ValueError("token ids need more than 16 bits")
-    return lambda word: array("H", encode(word)).tobytes()
+@lru_cache(maxsize=4)
+def token_ids(path: str) -> WordCache:
+    """Token ids by word, as bytes of unsigned 32-bit integers, kept as long as the worker process lives."""
+    return WordCache(word_encoder(path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamkeep.llm import decontamination, mixing, quality, sharding, token_counts, token_files
 from streamkeep.llm.id_coder import decode, encode
 from streamkeep.llm.personal_data import estimate_truth, find_personal_data
-from streamkeep.llm.vocabulary import load_tokenizer, tokenizer_file
+from streamkeep.llm.vocabulary import WordCache, load_tokenizer, tokenizer_file, word_encoder
 
 TEXTS = ["Hello, WORLD! it's <|endoftext|> 42\x0b\x0cÉtude", "", "naïve.  straße x\x1cy é ΣΑΣ.", "a'll 'll don't.. ,x"]
 
@@ -49,6 +49,24 @@ def test_coder_finds_damage():
         decode(code, 5000)
 
 
+def test_blocks_decode_alone():
+    """Damage to one block and to one copy of the frequencies loses that block only."""
+    ids = np.random.default_rng(1).integers(0, 300, 5000).astype(np.uint16)
+    code = encode(ids)
+    code[0] = code[2] = b"damaged"
+    assert np.concatenate([decode(code, 5000, only=[0]), decode(code, 5000, only=[2])]).tolist() == [*ids[:1667], *ids[3334:]]
+
+
+def test_words_encoded_together():
+    """Known words, new ones, and words that leave the cache give the tokens of the library."""
+    random.seed(8)
+    words = ["".join(random.choices("abÉßeœ1'.,!<|é\u0301中", k=random.randint(1, 9))) for _ in range(3000)]
+    cache = WordCache(word_encoder(tokenizer_file()), most=500)
+    for part in (words[:1000], words[500:], words[:10]):
+        found = [np.frombuffer(ids, np.uint32).tolist() for ids in cache.values_of([w.encode() for w in part])]
+        assert found == _tokens(part)
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
