@@ -37,13 +37,13 @@ def load_tokenizer(path: str):
 
 
 class WordCache(dict):
-    """Maps words (UTF-8 bytes) to values, computing and keeping values that are missing.
+    """Maps a word (UTF-8 bytes) to a value, computing and keeping values that are missing.
 
-    ``compute`` gives the values of a list of words. A new generation starts after each ``most`` words;
-    words used again move to it, and the generation before the last is dropped. That bounds a worker's memory.
+    A new generation starts after each ``most`` words; words used again move to it, and the generation before the last is
+    dropped. That bounds a worker's memory.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list], most: int = 250_000):
+    def __init__(self, compute: Callable[[bytes], object], most: int = 250_000):
         super().__init__()
         self.compute, self.most, self.frequent, self.older = compute, most, {}, {}
 
@@ -54,14 +54,6 @@ class WordCache(dict):
             self.update(frequent)
         return self
 
-    def values_of(self, words: list[bytes]) -> Iterator:
-        """The values of ``words`` in turn."""
-        new = [w for w in set(words) if w not in self and w not in self.older and len(w) <= LONGEST_KEPT_WORD]
-        if new:
-            self._make_room()
-            self.update(zip(new, self.compute(new)))
-        return map(self.__getitem__, words)
-
     def _make_room(self) -> None:
         if len(self) >= self.most + len(self.frequent):
             self.older = dict(self)
@@ -71,13 +63,29 @@ class WordCache(dict):
     def __missing__(self, word: bytes):
         value = self.older.get(word)
         if value is None:
-            value = self.compute([word])[0]
+            value = self.compute(word)
         if len(word) <= LONGEST_KEPT_WORD:
             self._make_room()
             self[word] = value
         return value
 
 
+class TextCache(WordCache):
+    """A :class:`WordCache` that computes the missing values of a text's words together."""
+
+    def __init__(self, compute_all: Callable[[list[bytes]], list], most: int = 250_000):
+        super().__init__(lambda word: compute_all([word])[0], most)
+        self.compute_all = compute_all
+
+    def values_of(self, words: list[bytes]) -> Iterator:
+        """The values of ``words`` in turn."""
+        new = [w for w in set(words) if w not in self and w not in self.older and len(w) <= LONGEST_KEPT_WORD]
+        if new:
+            self._make_room()
+            self.update(zip(new, self.compute_all(new)))
+        return map(self.__getitem__, words)
+
+
 #: Latin letters, which normalisation treats one by one, and then marks other than the apostrophe, which can start a suffix.
 LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
 
@@ -125,13 +133,13 @@ def word_encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
 
 
 @lru_cache(maxsize=4)
-def token_counts(path: str) -> WordCache:
+def token_counts(path: str) -> TextCache:
     """Numbers of tokens by word, kept as long as the worker process lives."""
     encode = word_encoder(path)
-    return WordCache(lambda words: [len(ids) // 4 for ids in encode(words)])
+    return TextCache(lambda words: [len(ids) // 4 for ids in encode(words)])
 
 
 @lru_cache(maxsize=4)
-def token_ids(path: str) -> WordCache:
+def token_ids(path: str) -> TextCache:
     """Token ids by word, as bytes of unsigned 32-bit integers, kept as long as the worker process lives."""
-    return WordCache(word_encoder(path))
+    return TextCache(word_encoder(path))

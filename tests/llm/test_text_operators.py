@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamkeep.llm import decontamination, mixing, quality, sharding, token_counts, token_files
 from streamkeep.llm.id_coder import decode, encode
 from streamkeep.llm.personal_data import estimate_truth, find_personal_data
-from streamkeep.llm.vocabulary import WordCache, load_tokenizer, tokenizer_file, word_encoder
+from streamkeep.llm.vocabulary import TextCache, load_tokenizer, tokenizer_file, word_encoder
 
 TEXTS = ["Hello, WORLD! it's <|endoftext|> 42\x0b\x0cÉtude", "", "naïve.  straße x\x1cy é ΣΑΣ.", "a'll 'll don't.. ,x"]
 
@@ -61,7 +61,7 @@ def test_words_encoded_together():
     """Known words, new ones, and words that leave the cache give the tokens of the library."""
     random.seed(8)
     words = ["".join(random.choices("abÉßeœ1'.,!<|é\u0301中", k=random.randint(1, 9))) for _ in range(3000)]
-    cache = WordCache(word_encoder(tokenizer_file()), most=500)
+    cache = TextCache(word_encoder(tokenizer_file()), most=500)
     for part in (words[:1000], words[500:], words[:10]):
         found = [np.frombuffer(ids, np.uint32).tolist() for ids in cache.values_of([w.encode() for w in part])]
         assert found == _tokens(part)
