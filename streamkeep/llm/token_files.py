@@ -7,17 +7,22 @@ alone. Spark writes the files and commits them whole, so they work on any storag
 
 from __future__ import annotations
 
+from itertools import chain, islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamkeep.llm.hashed_words import pieces
 from streamkeep.llm.id_coder import decode, encode
 from streamkeep.llm.vocabulary import load_tokenizer, token_ids
 
 #: Ids per segment. A segment ends with the document that reaches it.
 SEGMENT = 6_000_000
+#: Bytes of text, or one text, whose words are looked up together.
+TOGETHER = 32 << 10
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id",
@@ -45,14 +50,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
 
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join(known.values_of(t.as_py().split())) + stop
-                keys.append(k)
-                texts.append(ids)
-                waiting += len(ids) // 4
-                if waiting >= SEGMENT:
-                    yield segment()
-                    first, keys, texts, waiting = first + waiting, [], [], 0
+            for group in pieces(batch, 1, TOGETHER):
+                words = [t.split() for t in group.column(1).to_pylist()]
+                found = iter(known.values_of(list(chain.from_iterable(words))))
+                for k, n in zip(group.column(0).to_pylist(), map(len, words)):
+                    ids = b"".join(islice(found, n)) + stop
+                    keys.append(k)
+                    texts.append(ids)
+                    waiting += len(ids) // 4
+                    if waiting >= SEGMENT:
+                        yield segment()
+                        first, keys, texts, waiting = first + waiting, [], [], 0
         if keys:
             yield segment()
 

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+import string
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
@@ -70,42 +73,76 @@ class WordCache(dict):
         return value
 
 
+#: Marks other than the apostrophe, which can start a suffix.
+MARKS = string.punctuation.replace("'", "").encode()
+#: Latin letters in UTF-8. Normalisation treats them one by one.
+LATIN_LETTERS = re.compile(b"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+
+
 class TextCache(WordCache):
-    """A :class:`WordCache` that computes the missing values of a text's words together."""
+    """A :class:`WordCache` that computes the missing values of a text's words together.
+
+    With ``by_parts``, the value of Latin letters followed by marks is the sum of the values of both, whatever the letters' case.
+    Most new words are known ones in other case or with other marks, so this leaves few to compute.
+    """
 
-    def __init__(self, compute_all: Callable[[list[bytes]], list], most: int = 250_000):
+    def __init__(self, compute_all: Callable[[list[bytes]], list], most: int = 250_000, by_parts: bool = False):
         super().__init__(lambda word: compute_all([word])[0], most)
-        self.compute_all = compute_all
+        self.compute_all, self.by_parts = compute_all, by_parts
+
+    def _new(self, words: Iterable[bytes]) -> list[bytes]:
+        """Those of ``words`` that are to be kept and are not known yet."""
+        return [w for w in set(words) if w not in self and w not in self.older and len(w) <= LONGEST_KEPT_WORD]
 
-    def values_of(self, words: list[bytes]) -> Iterator:
+    def values_of(self, words: list[bytes]) -> list:
         """The values of ``words`` in turn."""
-        new = [w for w in set(words) if w not in self and w not in self.older and len(w) <= LONGEST_KEPT_WORD]
+        values = list(map(self.get, words))
+        missing = [i for i, value in enumerate(values) if value is None]
+        new = self._new(words[i] for i in missing)
         if new:
             self._make_room()
-            self.update(zip(new, self.compute_all(new)))
-        return map(self.__getitem__, words)
-
-
-#: Latin letters, which normalisation treats one by one, and then marks other than the apostrophe, which can start a suffix.
-LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
+            whole, sums = _parts(new) if self.by_parts else (new, [])
+            whole = list({*whole, *self._new(part for _, *parts in sums for part in parts)})
+            self.update(zip(whole, self.compute_all(whole)))
+            self.update([(word, self[letters] + self[marks]) for word, letters, marks in sums])
+        for i in missing:
+            values[i] = self[words[i]]
+        return values
+
+
+def _parts(words: list[bytes]) -> tuple[list[bytes], list[tuple[bytes, bytes, bytes]]]:
+    """The ``words`` without parts, and the others with their letters in lower case and their marks."""
+    whole, parted = [], []
+    for word in words:
+        letters = word.rstrip(MARKS)
+        lower = letters.lower()
+        if lower != word and (letters.isalpha() or LATIN_LETTERS.fullmatch(letters)):
+            parted.append((word, lower, word[len(letters):]))
+        else:
+            whole.append(word)
+    return whole, parted
 
 
 @lru_cache(maxsize=4)
 def word_encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
     """Function from a list of words to the token ids of each, as bytes of unsigned 32-bit integers.
 
-    Words of Latin letters and marks are encoded as one text, by the tokenizer without the steps that do nothing to them. This
-    works if it lower-cases, takes letters and marks as separate pieces, and has tokens of their own for the ends
-    of pieces, which then tell the words apart. Whether it does is tried on a few words first. All other words are encoded one by one.
+    Words of Latin letters only or marks only are encoded as one text, in lower case and with bytes as the model spells them, by the
+    tokenizer without the steps that do this. This works if it lower-cases, takes letters and marks as separate pieces, and has
+    tokens of their own for the ends of pieces, which then tell the words apart. Whether it does is tried on a few words first.
+    All other words are encoded one by one.
     """
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = load_tokenizer(path)
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     plain = Tokenizer(tokenizer.model)
-    plain.normalizer = normalizers.Lowercase()
-    plain.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    spell, spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), list(map(chr, range(256)))
+    for letter in map(chr, range(0xC0, 0x100)):
+        for byte, character in zip(letter.encode(), spell.pre_tokenize_str(letter)[0][0]):
+            spelling[byte] = character
+    spelling = "".join(spelling)
     ends = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), bool)
     if suffix:
         ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
@@ -114,32 +151,38 @@ def word_encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
         return np.array(tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(words: list[bytes]) -> list[bytes]:
-        latin = [LATIN_WORD.fullmatch(w.decode("utf-8", "replace")) for w in words]
-        pieces = [m.groups() if m[2] else (m[1],) for m in latin if m]
-        ids = np.array(plain.encode_batch_fast([" ".join(map(" ".join, pieces))])[0].ids, np.uint32)
-        last, count = np.flatnonzero(ends[ids]), np.cumsum(list(map(len, pieces)), dtype=np.int64)
-        if len(last) != sum(map(len, pieces)):
+        simple = [w.isalpha() or not w.strip(MARKS) or bool(LATIN_LETTERS.fullmatch(w)) for w in words]
+        text = b" ".join(compress(words, simple)).decode().lower().encode()
+        ids = np.array(plain.encode_batch_fast([charmap_decode(text, "strict", spelling)[0]])[0].ids, np.uint32)
+        stops, data = [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()], ids.tobytes()
+        if len(stops) != sum(map(bool, compress(words, simple))) + 1:
             return encode_each(words)
-        last = last[count - 1]
-        stops, data = [0, *(4 * last + 4).tolist()], ids.tobytes()
         found = map(data.__getitem__, map(slice, stops, stops[1:]))
-        return [next(found) if m else encode_one(w) for m, w in zip(latin, words)]
+        return [(next(found) if w else b"") if s else encode_one(w) for s, w in zip(simple, words)]
 
     def encode_each(words: list[bytes]) -> list[bytes]:
         return list(map(encode_one, words))
 
-    tried = [w.encode() for w in ("Word", "naïve.", "Straße,", "ÉTÉ!?", "à", "42", "Öfter<|", "ÿ", "í.", "It's")]
+    tried = [w.encode() for w in ("Word", "naïve", "Straße", "ÉTÉ", "!?", "à", "42", "<|", "", "ÿ", "í", ".", "It's", "a.")]
     return encode if suffix and encode(tried) == encode_each(tried) else encode_each
 
 
+@lru_cache(maxsize=4)
+def takes_parts(path: str) -> bool:
+    """Whether the tokenizer lower-cases words and never joins letters and marks, tried on a few words."""
+    encode = word_encoder(path)
+    whole, parted = _parts([w.encode() for w in ("Word", "naïve.", "Straße,", "ÉTÉ!?", "Öfter<|", "the.", "A-", "x_")])
+    return not whole and all(encode([word])[0] == b"".join(encode(parts)) for word, *parts in parted)
+
+
 @lru_cache(maxsize=4)
 def token_counts(path: str) -> TextCache:
     """Numbers of tokens by word, kept as long as the worker process lives."""
     encode = word_encoder(path)
-    return TextCache(lambda words: [len(ids) // 4 for ids in encode(words)])
+    return TextCache(lambda words: [len(ids) // 4 for ids in encode(words)], by_parts=takes_parts(path))
 
 
 @lru_cache(maxsize=4)
 def token_ids(path: str) -> TextCache:
     """Token ids by word, as bytes of unsigned 32-bit integers, kept as long as the worker process lives."""
-    return TextCache(word_encoder(path))
+    return TextCache(word_encoder(path), by_parts=takes_parts(path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamkeep.llm import decontamination, mixing, quality, sharding, token_counts, token_files
 from streamkeep.llm.id_coder import decode, encode
 from streamkeep.llm.personal_data import estimate_truth, find_personal_data
-from streamkeep.llm.vocabulary import TextCache, load_tokenizer, tokenizer_file, word_encoder
+from streamkeep.llm.vocabulary import TextCache, load_tokenizer, takes_parts, tokenizer_file, word_encoder
 
 TEXTS = ["Hello, WORLD! it's <|endoftext|> 42\x0b\x0cÉtude", "", "naïve.  straße x\x1cy é ΣΑΣ.", "a'll 'll don't.. ,x"]
 
@@ -67,6 +67,22 @@ def test_words_encoded_together():
         assert found == _tokens(part)
 
 
+def test_known_letters_are_not_encoded_again():
+    """A known word in other case or with other marks costs no call of the library for its letters."""
+    encoder, asked = word_encoder(tokenizer_file()), []
+
+    def encode_and_note(words):
+        asked.extend(words)
+        return encoder(words)
+
+    cache = TextCache(encode_and_note, by_parts=takes_parts(tokenizer_file()))
+    words = ["straße", "house", "House,", "HOUSE!!", "Straße!!", "house's,", "Éa", "J\u030c.", "j\u030c", "a<|endoftext|>", "<|endoftext|>"]
+    found = [np.frombuffer(ids, np.uint32).tolist() for part in (words[:2], words[2:]) for ids in cache.values_of([w.encode() for w in part])]
+    assert found == _tokens(words)
+    assert asked.count(b"house") == asked.count("straße".encode()) == asked.count(b"!!") == 1
+    assert not {b"House,", b"HOUSE!!", "Straße!!".encode()} & set(asked)
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
