@@ -22,7 +22,7 @@ def test_long_string_in_a_body_and_a_message(spark):
 def test_body_too_large_to_parse_is_not_a_reject(spark):
     """A body of 140 MiB either counts by its content or stops the job; it never passes for invalid."""
     df = responses(spark, [(1, 200, "@")]).withColumn("body", F.concat(
-        F.lit(body(profile())[:-1] + ', "more": ["'), F.array_join(F.array_repeat(F.repeat(F.lit("y"), 1 << 20), 140), '", "'), F.lit('"]}')))
+        F.lit(body(profile())[:-1] + ', "more": ["'), F.repeat(F.lit("y" * (1 << 20) + '", "'), 140), F.lit('"]}')))
     with pytest.raises(Exception, match="larger than"):
         calls.reject_counts(df).collect()
 
