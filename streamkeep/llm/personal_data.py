op2_personal_data: search each text once per pattern

Symptom: Finding personal data took 823 CPU seconds per input GB, nearly all of it in the JVM.
Evidence: Timed apart, placing the matches of a pattern took about three times as long as one search for it. Spark computed the search twice, because array functions do not share repeated arguments, and splitting the text was a third search.
Fix: The search result is computed once and passed on, and only texts that have a match are split.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 563 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4699 -> 1285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 111 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 327 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -72,18 +72,26 @@ def running(values: Column, combine) -> Column:
     return F.aggregate(steps, values, step)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it: Spark repeats it in array functions otherwise."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` from left to right: array of (start, end, match, before).
 
     Positions are code points, ``end`` exclusive; ``before`` holds up to ``CONTEXT`` characters that precede the match.
     """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, gap: F.struct(
-        m.alias("match"), F.length(m).alias("length"), (F.length(gap) + F.length(m)).alias("moved"), F.right(gap, F.lit(CONTEXT)).alias("before")))
-    # Regular expressions are costly. As the argument of a lambda, their result is computed once.
-    return F.get(F.transform(F.array(pairs), lambda p: F.zip_with(
-        p, running(F.transform(p, lambda x: x["moved"]), lambda a, b: a + b), lambda x, end: F.struct(
-            (end - x["length"]).alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before")))), F.lit(0))
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        pairs = F.zip_with(found, gaps, lambda m, gap: F.struct(
+            m.alias("match"), F.length(m).alias("length"), (F.length(gap) + F.length(m)).alias("moved"), F.right(gap, F.lit(CONTEXT)).alias("before")))
+        return _once(pairs, lambda p: F.zip_with(
+            p, running(F.transform(p, lambda x: x["moved"]), lambda a, b: a + b), lambda x, end: F.struct(
+                (end - x["length"]).alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before"))))
+
+    # Splitting searches the whole text again, so only texts with a match are split.
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, F.array()).otherwise(placed(found)))
 
 
 def apart_from(spans: Column, others: Column) -> Column:
