@@ -48,6 +48,11 @@ def test_topic_stats_reads_no_values(spark, folder):
     assert "value:" not in scan.split("ReadSchema:")[1]
 
 
+def test_duplicate_deliveries_shuffles_digests_not_values(spark, folder):
+    plan = physical(topic.duplicate_deliveries(spark, folder))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["digest", "digest"]
+
+
 def test_dashboard_range_reaches_the_scan(spark, folder):
     for scan in scans(physical(health.target_health_series(spark, folder))):
         assert "GreaterThan(ts," in scan and "LessThanOrEqual(ts," in scan
