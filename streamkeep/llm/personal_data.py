op2_personal_data: rule out most characters sooner in the patterns

Symptom: Finding personal data still took 278 CPU seconds per input GB, nearly all of it in regular expressions.
Evidence: Timed apart, the search for possible secrets took most, then the one for IP addresses. Both looked back from every character of a text, secrets twice, and the card pattern also collected every short number.
Fix: IP addresses look back only from a digit, possible secrets once per character and at strings of 16 characters before asking for a digit, and cards need 13 digits to match. The patterns find the same spans, also on 100,000 random texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 563 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4699 -> 1285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 111 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 327 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from streamkeep.llm.tables import store
 
 #: Pattern of each kind. A group that cannot match in another way is possessive, and a match starts where its run of
-#: characters does or where the match before ended, so that long runs take linear time.
-EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+#: characters does or where the match before ended, so that long runs take linear time. Most characters of a text start no
+#: match, so what rules out most of them comes first. ``\w`` stands for ASCII letters, digits and the underscore.
+EMAIL = r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -32,15 +33,18 @@ CONTEXT = 40
 #: Words that announce a secret, and words that announce a harmless identifier.
 SECRET_WORDS = ("token", "password", "passwd", "secret", "key", "apikey", "api_key", "bearer", "auth", "credential", "pwd")
 HARMLESS_WORDS = ("commit", "sha", "md5", "checksum", "digest", "hash", "version", "build", "isbn", "doi", "uuid", "order")
+#: Characters of which tokens and keys are made.
+_RUN = r"[\w+/-]"
 #: Strings that may be secrets: long ones with a digit anywhere, and any of four characters or more that a secret word and
 #: ``=`` or ``:`` announce, up to a quote, a comma or the end of the sentence. Plain words after them are ordinary prose,
 #: as in "the key: patience", unless they are in quotes or follow ``=`` at once.
-LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+LONG = rf"(?={_RUN}{{16}})[A-Za-z+/_-]*+[0-9]{_RUN}*+"
 _SECRET = rf"(?i:{'|'.join(SECRET_WORDS)})[\"']?"
 _VALUE = r"[^\s\"',;<>]{3,}[^\s\"',;<>.!?)]"
 ANNOUNCED = (rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,3}}[\"']?)(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
              rf"(?:(?=[^\s\"',;<>]{{0,200}}?[0-9@#$%^&*+_~-][^\s\"',;<>]{{0,1}})|(?<={_SECRET}=)|(?<={_SECRET}\s{{0,3}}[=:]\s{{0,3}}[\"'])){_VALUE}")
-CANDIDATE = f"{LONG}|{ANNOUNCED}"
+#: Neither kind starts within a run of such characters.
+CANDIDATE = rf"(?<!{_RUN})(?:{LONG}|{ANNOUNCED})"
 
 
 def _digits(text: Column) -> Column:
